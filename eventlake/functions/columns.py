@@ -23,7 +23,7 @@ TOP_BIN_LABEL = ">6"
 TOP_BIN_EDGE = 6.0
 
 # Midnight of 1970-01-01 without a time zone: the origin of epoch milliseconds.
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_NTZ_TEXT = "1970-01-01 00:00:00"
 
 # White space at either end of a text value, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -39,7 +39,8 @@ def epoch_ms_to_timestamp(c: Column | str) -> Column:
     Adding milliseconds to the NTZ epoch never consults the session time zone,
     unlike ``timestamp_millis``.
     """
-    return F.timestamp_add("MILLISECOND", _col(c), _EPOCH_NTZ)
+    epoch = F.lit(_EPOCH_NTZ_TEXT).cast("timestamp_ntz")
+    return F.timestamp_add("MILLISECOND", _col(c), epoch)
 
 
 def hour_of_day(ts: Column | str) -> Column:

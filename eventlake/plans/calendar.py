@@ -13,7 +13,7 @@ from eventlake.functions.columns import (
     normalize_text,
     valid_magnitude,
 )
-from eventlake.operators.current import current_events
+from eventlake.operators.current import CURRENT_EVENTS_SQL, current_events
 from eventlake.sources.tables import quake_features
 
 
@@ -155,3 +155,54 @@ def run_top_significance_per_month(spark: SparkSession, tables_dir: str) -> Data
 
 def run_event_type_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_type_by_hour(quake_features(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB dialect), compared with the jobs in tests ----------
+
+EVENTS_IN_WINDOW_SQL = CURRENT_EVENTS_SQL + """
+SELECT id, time, mag, net FROM cur
+WHERE time >= TIMESTAMP '2020-05-01 00:00:00' AND time < TIMESTAMP '2020-06-01 00:00:00'
+"""
+
+EVENT_LOCATIONS_BY_YEAR_SQL = CURRENT_EVENTS_SQL + """
+SELECT id, time, longitude, latitude, mag FROM cur WHERE year(time) = 2020
+"""
+
+MONTHLY_COUNT_BY_MAG_TYPE_SQL = CURRENT_EVENTS_SQL + """
+SELECT month, magType, count(*) AS event_count FROM binned
+WHERE time IS NOT NULL GROUP BY month, magType
+"""
+
+MOST_COMMON_MAG_TYPE_PER_MONTH_SQL = CURRENT_EVENTS_SQL + """
+, counts AS (SELECT month, magType, count(*) AS event_count FROM binned
+             WHERE time IS NOT NULL GROUP BY month, magType),
+  totals AS (SELECT month, sum(event_count)::BIGINT AS month_total FROM counts GROUP BY month)
+SELECT c.month, c.magType, c.event_count, t.month_total
+FROM counts c JOIN totals t USING (month)
+WHERE c.magType IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY c.month ORDER BY c.event_count DESC) = 1
+"""
+
+BUSIEST_MONTH_SQL = CURRENT_EVENTS_SQL + """
+, counts AS (SELECT month, count(*) AS event_count FROM binned
+             WHERE time IS NOT NULL GROUP BY month)
+SELECT month, event_count FROM counts WHERE event_count = (SELECT max(event_count) FROM counts)
+"""
+
+EVENTS_PER_NETWORK_MONTH_SQL = CURRENT_EVENTS_SQL + """
+SELECT month, net, count(*) AS event_count, max(valid_mag) AS max_mag
+FROM binned WHERE time IS NOT NULL GROUP BY month, net
+"""
+
+TOP_SIGNIFICANCE_PER_MONTH_SQL = CURRENT_EVENTS_SQL + """
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY sig DESC, time_ms, id)
+                   AS INTEGER) AS rank_no, id, sig, mag
+FROM binned WHERE time IS NOT NULL AND sig IS NOT NULL
+QUALIFY rank_no <= 3
+"""
+
+EVENT_TYPE_BY_HOUR_SQL = CURRENT_EVENTS_SQL + """
+SELECT lower(regexp_replace(type, '^\\s+|\\s+$', '', 'g')) AS event_type, event_hour,
+       count(*) AS event_count
+FROM binned GROUP BY 1, 2
+"""

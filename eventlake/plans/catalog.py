@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import region_of_place, valid_magnitude
-from eventlake.operators.current import current_events
+from eventlake.operators.current import CURRENT_EVENTS_SQL, current_events
 from eventlake.sources.tables import quake_features
 
 DETAIL_COLUMNS = [
@@ -158,3 +158,63 @@ def run_regional_burst_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_grid_cell_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid_cell_event_counts(quake_features(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB dialect), compared with the jobs in tests ----------
+
+EVENT_DETAIL_EXTRACT_SQL = CURRENT_EVENTS_SQL + """
+SELECT id, mag, place, time, updated, magType, type, status, net, sig, tsunami,
+       longitude, latitude, depth FROM cur
+"""
+
+REVIEW_STATUS_BY_NETWORK_SQL = CURRENT_EVENTS_SQL + """
+SELECT net, count(*) AS events,
+       count(*) FILTER (WHERE status = 'automatic') AS automatic,
+       count(*) FILTER (WHERE status = 'reviewed') AS reviewed,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('automatic', 'reviewed'))
+         AS other_status,
+       count(*) FILTER (WHERE status = 'reviewed') / count(*) AS reviewed_share
+FROM cur GROUP BY net
+"""
+
+ALERT_TSUNAMI_SUMMARY_SQL = CURRENT_EVENTS_SQL + """
+SELECT alert, count(*) AS events, count(*) FILTER (WHERE tsunami = 1) AS tsunami_flagged,
+       max(valid_mag) AS max_mag
+FROM binned GROUP BY alert
+"""
+
+FELT_REPORT_LEADERS_SQL = CURRENT_EVENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY felt DESC, time_ms ASC NULLS LAST, id) AS INTEGER)
+         AS rank_no, id, felt, mag, place
+FROM cur WHERE felt IS NOT NULL AND NOT isnan(felt)
+QUALIFY rank_no <= 10
+"""
+
+_REGION_SQL = """
+  nullif(lower(regexp_replace(
+    CASE WHEN strpos(place, ', ') > 0
+         THEN regexp_extract(place, '.*, (.*)$', 1) ELSE place END,
+    '^\\s+|\\s+$', '', 'g')), '')
+"""
+
+REGION_EVENT_COUNTS_SQL = CURRENT_EVENTS_SQL + """
+SELECT """ + _REGION_SQL + """ AS region, count(*) AS event_count, max(valid_mag) AS max_mag,
+       min(time) AS first_time, max(time) AS last_time
+FROM binned GROUP BY 1
+"""
+
+REGIONAL_BURST_DAYS_SQL = CURRENT_EVENTS_SQL + """
+, daily AS (
+  SELECT """ + _REGION_SQL + """ AS region, CAST(time AS DATE) AS day, count(*) AS event_count
+  FROM cur WHERE time IS NOT NULL GROUP BY 1, 2),
+  means AS (SELECT region, sum(event_count) / 731.0 AS daily_mean FROM daily GROUP BY region)
+SELECT d.region, d.day, d.event_count, CAST(m.daily_mean AS DOUBLE) AS daily_mean
+FROM daily d JOIN means m ON d.region IS NOT DISTINCT FROM m.region
+WHERE d.event_count >= 10 * m.daily_mean AND d.event_count >= 5
+"""
+
+GRID_CELL_EVENT_COUNTS_SQL = CURRENT_EVENTS_SQL + """
+SELECT CAST(floor(longitude) AS INTEGER) AS cell_lon, CAST(floor(latitude) AS INTEGER) AS cell_lat,
+       count(*) AS event_count, max(valid_mag) AS max_mag, avg(depth) AS avg_depth
+FROM binned WHERE longitude IS NOT NULL AND latitude IS NOT NULL GROUP BY 1, 2
+"""

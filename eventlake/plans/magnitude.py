@@ -15,7 +15,7 @@ from eventlake.functions.columns import (
     magnitude_bin,
     valid_magnitude,
 )
-from eventlake.operators.current import current_events
+from eventlake.operators.current import CURRENT_EVENTS_SQL, current_events
 from eventlake.sources.tables import quake_features
 
 _LOCATED = ["mag", "place", "time", "time_ms", "longitude", "latitude", "depth"]
@@ -219,3 +219,59 @@ def run_depth_by_magnitude_bin(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_approx_depth_quantiles_by_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_depth_quantiles_by_bin(quake_features(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB dialect), compared with the jobs in tests ----------
+
+BIGGEST_EVENT_SQL = CURRENT_EVENTS_SQL + """
+SELECT id, mag, place, time, longitude, latitude, depth FROM cur
+WHERE mag IS NOT NULL AND NOT isnan(mag)
+ORDER BY mag DESC, time_ms ASC NULLS LAST, id LIMIT 1
+"""
+
+BIGGEST_EVENTS_WITH_TIES_SQL = CURRENT_EVENTS_SQL + """
+SELECT id, mag, place, time, longitude, latitude, depth FROM cur
+WHERE mag = (SELECT max(mag) FROM cur WHERE NOT isnan(mag))
+"""
+
+TOP_K_EVENTS_BY_MAGNITUDE_SQL = CURRENT_EVENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY mag DESC, time_ms ASC NULLS LAST, id) AS INTEGER)
+         AS rank_no, id, mag, time, place
+FROM cur WHERE mag IS NOT NULL AND NOT isnan(mag)
+QUALIFY rank_no <= 10
+"""
+
+MAGNITUDE_BIN_LABELS_SQL = CURRENT_EVENTS_SQL + """
+SELECT id, mag, mag_bin, event_hour FROM binned
+"""
+
+HOURLY_COUNTS_BY_BIN_SQL = CURRENT_EVENTS_SQL + """
+SELECT mag_bin, event_hour, count(*) AS event_times
+FROM binned WHERE mag_bin IS NOT NULL GROUP BY mag_bin, event_hour
+"""
+
+RANK_HOURS_WITHIN_BIN_SQL = CURRENT_EVENTS_SQL + """
+SELECT mag_bin, event_hour, count(*) AS event_times,
+       CAST(rank() OVER (PARTITION BY mag_bin ORDER BY count(*) DESC) AS INTEGER) AS rk
+FROM binned WHERE mag_bin IS NOT NULL GROUP BY mag_bin, event_hour
+"""
+
+PEAK_HOUR_BY_MAGNITUDE_SQL = CURRENT_EVENTS_SQL + """
+SELECT mag_bin, event_hour, event_times FROM (
+  SELECT mag_bin, event_hour, count(*) AS event_times,
+         rank() OVER (PARTITION BY mag_bin ORDER BY count(*) DESC) AS rk
+  FROM binned WHERE mag_bin IS NOT NULL GROUP BY mag_bin, event_hour)
+WHERE rk = 1 ORDER BY mag_bin, event_hour NULLS FIRST
+"""
+
+BIN_HOUR_MATRIX_SQL = CURRENT_EVENTS_SQL + "SELECT mag_bin, " + ", ".join(
+    f"count(*) FILTER (WHERE event_hour = {h}) AS {name}" for h, name in enumerate(HOUR_COLUMNS)
+) + """, count(*) FILTER (WHERE event_hour IS NULL) AS no_hour
+FROM binned WHERE mag_bin IS NOT NULL GROUP BY mag_bin
+"""
+
+DEPTH_BY_MAGNITUDE_BIN_SQL = CURRENT_EVENTS_SQL + """
+SELECT mag_bin, count(*) AS event_count, count(depth) AS depth_count,
+       min(depth) AS min_depth, avg(depth) AS avg_depth, max(depth) AS max_depth
+FROM binned WHERE mag_bin IS NOT NULL GROUP BY mag_bin
+"""
