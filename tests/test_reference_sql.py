@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlake.plans import calendar, catalog, magnitude
+from eventlake.plans import calendar, catalog, fetching, integrity, magnitude, networks, quality
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -44,6 +44,23 @@ CASES = {
     "region_event_counts": (catalog.run_region_event_counts, catalog.REGION_EVENT_COUNTS_SQL),
     "regional_burst_days": (catalog.run_regional_burst_days, catalog.REGIONAL_BURST_DAYS_SQL),
     "grid_cell_event_counts": (catalog.run_grid_cell_event_counts, catalog.GRID_CELL_EVENT_COUNTS_SQL),
+    "network_contribution_share": (networks.run_network_contribution_share, networks.NETWORK_CONTRIBUTION_SHARE_SQL),
+    "network_pair_overlap": (networks.run_network_pair_overlap, networks.NETWORK_PAIR_OVERLAP_SQL),
+    "type_cooccurrence": (networks.run_type_cooccurrence, networks.TYPE_COOCCURRENCE_SQL),
+    "late_arriving_rows": (quality.run_late_arriving_rows, quality.LATE_ARRIVING_ROWS_SQL),
+    "document_load_summary": (quality.run_document_load_summary, quality.DOCUMENT_LOAD_SUMMARY_SQL),
+    "duplicate_feature_rows": (quality.run_duplicate_feature_rows, quality.DUPLICATE_FEATURE_ROWS_SQL),
+    "revised_event_changes": (quality.run_revised_event_changes, quality.REVISED_EVENT_CHANGES_SQL),
+    "list_token_anomalies": (quality.run_list_token_anomalies, quality.LIST_TOKEN_ANOMALIES_SQL),
+    "text_variant_report": (quality.run_text_variant_report, quality.TEXT_VARIANT_REPORT_SQL),
+    "quarantine_malformed_features": (quality.run_quarantine_malformed_features, quality.QUARANTINE_MALFORMED_FEATURES_SQL),
+    "unmatched_related_ids": (quality.run_unmatched_related_ids, quality.UNMATCHED_RELATED_IDS_SQL),
+    "new_dimension_members": (quality.run_new_dimension_members, quality.NEW_DIMENSION_MEMBERS_SQL),
+    "fetch_retry_summary": (fetching.run_fetch_retry_summary, fetching.FETCH_RETRY_SUMMARY_SQL),
+    "plan_month_windows": (fetching.run_plan_month_windows, fetching.PLAN_MONTH_WINDOWS_SQL),
+    "check_unique_keys": (integrity.run_check_unique_keys, integrity.CHECK_UNIQUE_KEYS_SQL),
+    "check_foreign_keys": (integrity.run_check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
+    "resume_pending_windows": (fetching.run_resume_pending_windows, fetching.RESUME_PENDING_WINDOWS_SQL),
 }
 
 ORDERED = {"peak_hour_by_magnitude": (magnitude.run_peak_hour_by_magnitude, magnitude.PEAK_HOUR_BY_MAGNITUDE_SQL)}
