@@ -17,6 +17,7 @@ broadcast.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +42,19 @@ def assign_dense_keys(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (
-        df.repartitionByRange(n, *order)
+    # Both persists let the range sampling, the numbering and the checkpoint
+    # write share one computation of ``df``; a lost block is recomputed from
+    # lineage, and the sort makes the numbering the same on recomputation.
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = (
+        src.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rowpos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    numbered = ordered.checkpoint(eager=True)
+    ordered.unpersist()
+    src.unpersist()
     part = F.shiftright(F.col("_rowpos"), _ROW_BITS)
     counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total is computed in one small task.

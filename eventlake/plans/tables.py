@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import split_wrapped_list
-from eventlake.operators.current import current_events
+from eventlake.operators.current import CURRENT_EVENTS_SQL, current_events
 from eventlake.operators.normalize import (
     EVENT_FIELDS,
     geometry_table,
@@ -131,3 +131,48 @@ def run_build_source_owner_bridge(spark: SparkSession, tables_dir: str) -> DataF
     return build_source_owner_bridge(
         quake_features(spark, tables_dir), known_sources(spark, tables_dir)
     )
+
+
+# --- reference SQL (DuckDB dialect), compared with the jobs in tests ----------
+
+_KEYED = CURRENT_EVENTS_SQL + """
+, keyed AS (SELECT *, row_number() OVER (ORDER BY time_ms NULLS LAST, id) AS pid FROM cur)
+"""
+_TOK = "list_filter(string_split({c}, ','), lambda x: x <> '')"
+
+BUILD_PROPERTIES_TABLE_SQL = _KEYED + """
+SELECT id, mag, place, time, updated, tz, felt, cdi, mmi, alert, status, tsunami, sig, net,
+       code, nst, dmin, rms, gap, magType, type, title, pid FROM keyed
+"""
+
+BUILD_GEOMETRY_TABLE_SQL = _KEYED + """
+SELECT longitude, latitude, depth, id, pid FROM keyed
+"""
+
+BUILD_RELATED_EVENTS_SQL = _KEYED + f"""
+SELECT pid AS original_event_pid, unnest({_TOK.format(c='ids')}) AS related_event_id_str
+FROM keyed
+"""
+
+
+def _dimension_sql(col: str, key: str, table: str) -> str:
+    return _KEYED + f"""
+, toks AS (SELECT pid, unnest({_TOK.format(c=col)}) AS v FROM keyed),
+  first AS (SELECT v, min(pid) AS fp FROM toks WHERE v NOT IN (SELECT {col} FROM {table})
+            GROUP BY v)
+SELECT {key}, {col} FROM {table}
+UNION ALL
+SELECT (SELECT coalesce(max({key}), 0) FROM {table})
+       + row_number() OVER (ORDER BY fp, v) AS {key}, v AS {col} FROM first
+"""
+
+
+BUILD_SOURCES_DIMENSION_SQL = _dimension_sql("sources", "sid", "known_sources")
+BUILD_TYPES_DIMENSION_SQL = _dimension_sql("types", "tid", "known_types")
+
+BUILD_TYPE_BRIDGE_SQL = _dimension_sql("types", "tid", "known_types").replace(
+    "SELECT tid, types FROM known_types\nUNION ALL", ", dim AS (SELECT tid, types FROM known_types\nUNION ALL", 1
+) + f""")
+SELECT d.tid, t.pid FROM (SELECT pid, unnest({_TOK.format(c='types')}) AS v FROM keyed) t
+LEFT JOIN (SELECT types, min(tid) AS tid FROM dim GROUP BY types) d ON d.types = t.v
+"""

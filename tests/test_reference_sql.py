@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from eventlake.plans import calendar, catalog, fetching, integrity, magnitude, networks, quality
+from eventlake.plans import (
+    calendar,
+    catalog,
+    fetching,
+    integrity,
+    magnitude,
+    networks,
+    quality,
+    tables,
+    versions,
+    warehouse,
+)
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -61,6 +72,14 @@ CASES = {
     "check_unique_keys": (integrity.run_check_unique_keys, integrity.CHECK_UNIQUE_KEYS_SQL),
     "check_foreign_keys": (integrity.run_check_foreign_keys, integrity.CHECK_FOREIGN_KEYS_SQL),
     "resume_pending_windows": (fetching.run_resume_pending_windows, fetching.RESUME_PENDING_WINDOWS_SQL),
+    "latest_event_versions": (versions.run_latest_event_versions, versions.LATEST_EVENT_VERSIONS_SQL),
+    "load_event_warehouse": (warehouse.run_load_event_warehouse, warehouse.LOAD_EVENT_WAREHOUSE_SQL),
+    "build_properties_table": (tables.run_build_properties_table, tables.BUILD_PROPERTIES_TABLE_SQL),
+    "build_geometry_table": (tables.run_build_geometry_table, tables.BUILD_GEOMETRY_TABLE_SQL),
+    "build_related_events": (tables.run_build_related_events, tables.BUILD_RELATED_EVENTS_SQL),
+    "build_sources_dimension": (tables.run_build_sources_dimension, tables.BUILD_SOURCES_DIMENSION_SQL),
+    "build_types_dimension": (tables.run_build_types_dimension, tables.BUILD_TYPES_DIMENSION_SQL),
+    "build_type_bridge": (tables.run_build_type_bridge, tables.BUILD_TYPE_BRIDGE_SQL),
 }
 
 ORDERED = {"peak_hour_by_magnitude": (magnitude.run_peak_hour_by_magnitude, magnitude.PEAK_HOUR_BY_MAGNITUDE_SQL)}
