@@ -1,0 +1,66 @@
+"""Versioned tables for ``foreachBatch`` upserts that survive restarts.
+
+Without a transactional table format, a micro-batch that merges into a table
+writes a *new version* of it, named by the batch id, and appends a small
+commit marker after the data. A batch replayed after a failure reads the
+latest version committed before it and overwrites its own version with the
+same result, so replays change nothing and a restart neither loses nor
+double-counts rows.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_MARKERS = "_committed"
+
+
+class VersionedTables:
+    """A set of tables versioned together under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, names: tuple[str, ...]):
+        self.spark = spark
+        self.root = root
+        self.names = names
+
+    def _path(self, name: str, version: int) -> str:
+        return os.path.join(self.root, name, f"v={version:012d}")
+
+    def versions(self) -> list[int]:
+        try:
+            marks = self.spark.read.parquet(os.path.join(self.root, _MARKERS))
+        except AnalysisException:
+            return []
+        return sorted({int(r["version"]) for r in marks.select("version").collect()})
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        vs = [v for v in self.versions() if before is None or v < before]
+        return vs[-1] if vs else None
+
+    def read(self, name: str, version: int | None) -> DataFrame | None:
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._path(name, version))
+
+    def write(self, tables: dict[str, DataFrame], version: int) -> None:
+        """Write every table's version, then mark the version committed."""
+        for name in self.names:
+            tables[name].write.mode("overwrite").parquet(self._path(name, version))
+        marker = self.spark.createDataFrame([(version,)], "version long")
+        marker.coalesce(1).write.mode("append").parquet(os.path.join(self.root, _MARKERS))
+
+    def latest(self, name: str) -> DataFrame | None:
+        return self.read(name, self.latest_version())
+
+
+def sum_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Fold signed counts per key; groups that fall to zero disappear."""
+    return (
+        counts.groupBy(*keys)
+        .agg(F.sum(value).alias(value))
+        .where(F.col(value) != 0)
+    )
