@@ -61,16 +61,22 @@ def monthly_count_by_mag_type(features: DataFrame) -> DataFrame:
 
 
 def most_common_mag_type_per_month(features: DataFrame) -> DataFrame:
-    """Per month, the magnitude types with the most events, ties all returned."""
+    """Per month, the magnitude types with the most events, ties all returned.
+
+    The month total and the ranking are windows over the small per-month
+    count table, so the events are aggregated once.
+    """
     counts = monthly_count_by_mag_type(features)
-    totals = counts.groupBy("month").agg(F.sum("event_count").alias("month_total"))
-    w = Window.partitionBy("month").orderBy(F.desc("event_count"))
-    top = (
-        counts.where(F.col("magType").isNotNull())
-        .withColumn("_rk", F.rank().over(w))
-        .where(F.col("_rk") == 1)
+    month = Window.partitionBy("month")
+    ranked = counts.withColumn("month_total", F.sum("event_count").over(month)).withColumn(
+        "_rk",
+        F.rank().over(
+            month.orderBy(F.col("magType").isNull(), F.desc("event_count"))
+        ),
+    )
+    return ranked.where(F.col("magType").isNotNull() & (F.col("_rk") == 1)).select(
+        "month", "magType", "event_count", "month_total"
     )
-    return top.join(totals, "month").select("month", "magType", "event_count", "month_total")
 
 
 def busiest_month(features: DataFrame) -> DataFrame:
@@ -78,11 +84,9 @@ def busiest_month(features: DataFrame) -> DataFrame:
     counts = _monthly(features, []).groupBy("month").agg(
         F.count(F.lit(1)).alias("event_count")
     )
-    top = counts.agg(F.max("event_count").alias("_top"))
-    # One row per month; the maximum is a single row, broadcast to the join.
-    return counts.join(F.broadcast(top), F.col("event_count") == F.col("_top")).select(
-        "month", "event_count"
-    )
+    # One row per month: the global rank runs over a table of months.
+    top = F.rank().over(Window.orderBy(F.desc("event_count")))
+    return counts.withColumn("_rk", top).where(F.col("_rk") == 1).select("month", "event_count")
 
 
 def events_per_network_month(features: DataFrame) -> DataFrame:

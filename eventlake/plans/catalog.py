@@ -85,9 +85,9 @@ def regional_burst_days(
     """Days on which a region had far more events than its average day.
 
     A region's daily mean is its events over ``span_days``; a burst day has at
-    least ``factor`` times that and at least ``min_events`` events. Both
-    aggregations are partial before their shuffles, and the join is between
-    two small aggregates.
+    least ``factor`` times that and at least ``min_events`` events. The daily
+    counts aggregate partially before their shuffle; the region mean is a
+    window over those counts, so the events are read once.
     """
     ev = current_events(features, ["place", "time"]).where(F.col("time").isNotNull())
     daily = (
@@ -95,11 +95,11 @@ def regional_burst_days(
         .groupBy("region", "day")
         .agg(F.count(F.lit(1)).alias("event_count"))
     )
-    means = daily.groupBy(F.col("region").alias("_region")).agg(
-        (F.sum("event_count") / F.lit(float(span_days))).alias("daily_mean")
-    )
+    # A region has at most one row per day here, so the per-region window is
+    # bounded by the number of days, however busy the region is.
+    mean = F.sum("event_count").over(Window.partitionBy("region")) / F.lit(float(span_days))
     return (
-        daily.join(means, F.col("region").eqNullSafe(F.col("_region")))
+        daily.withColumn("daily_mean", mean)
         .where(
             (F.col("event_count") >= F.lit(factor) * F.col("daily_mean"))
             & (F.col("event_count") >= min_events)

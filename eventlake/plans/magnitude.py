@@ -44,12 +44,13 @@ def biggest_event(features: DataFrame) -> DataFrame:
 def biggest_events_with_ties(features: DataFrame) -> DataFrame:
     """Every current event whose magnitude equals the greatest magnitude.
 
-    The maximum is a one-row aggregate, so joining it back is a broadcast of a
-    single row.
+    ``rank() == 1`` over the whole set is planned with a partial window-group
+    limit in every task, so only each task's tied leaders reach the final
+    single-task window, and the events are computed once.
     """
     ev = _with_valid_mag(current_events(features, _LOCATED))
-    top = ev.agg(F.max("mag").alias("_top"))
-    return ev.join(F.broadcast(top), F.col("mag") == F.col("_top")).select(*_LOCATED_OUT)
+    top = F.rank().over(Window.orderBy(F.desc("mag")))
+    return ev.withColumn("_rk", top).where(F.col("_rk") == 1).select(*_LOCATED_OUT)
 
 
 def top_k_events_by_magnitude(features: DataFrame, k: int = 10) -> DataFrame:
