@@ -11,8 +11,7 @@ slice its starting offset, and ``offset + position`` is the dense key.
 Range partitioning samples the data and splits even a very busy day into
 several slices, because the ordering ends with a unique column. The numbered
 rows are checkpointed before the counts are taken, so both reads see the same
-partitioning; the offsets table has one row per partition, which bounds the
-broadcast.
+partitioning; the offsets, one per partition, travel as a literal array.
 """
 
 from __future__ import annotations
@@ -26,19 +25,30 @@ from eventlake.session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
+# Row bound under which keys are numbered by one window in one task, like a
+# size-checked broadcast: counting costs one small job, the range path several.
+SMALL_ROWS = 100_000
+
+
 def assign_dense_keys(
     df: DataFrame,
     order: list[Column],
     key: str,
-    start: Column | int = 0,
+    start: int = 0,
     num_partitions: int | None = None,
+    small_rows: int = 0,
 ) -> DataFrame:
     """Add ``key`` = ``start`` + 1, 2, ... in the order given by ``order``.
 
     ``order`` must be a total order over the rows (end it with a unique
-    column); ``start`` is an int or a one-row scalar column expression such as
-    a stored maximum (it is evaluated with ``F.lit`` semantics if int).
+    column). With ``small_rows`` > 0, an input of at most that many rows
+    (checked by counting) is numbered by a single window; the result is then
+    not materialised. Otherwise the range-partitioned path numbers the rows
+    and the result is read from a checkpoint.
     """
+    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
+        rank = F.row_number().over(Window.orderBy(*order))
+        return df.withColumn(key, (F.lit(start) + rank).cast("long"))
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -56,18 +66,20 @@ def assign_dense_keys(
     ordered.unpersist()
     src.unpersist()
     part = F.shiftright(F.col("_rowpos"), _ROW_BITS)
-    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the running total is computed in one small task.
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    # One count per partition (bounded by the partition count, not the data)
+    # comes back to the driver and returns as a literal array of offsets.
+    counts = dict(
+        numbered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()
     )
+    offsets, total = [], start
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(p, 0)
     in_part = F.col("_rowpos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    base = F.lit(start) if isinstance(start, int) else start
-    keyed = numbered.join(F.broadcast(offsets), part == F.col("_part")).withColumn(
-        key, (base + F.col("_offset") + in_part + F.lit(1)).cast("long")
-    )
-    return keyed.drop("_rowpos", "_part", "_offset")
+    base = F.element_at(F.array(*[F.lit(o) for o in offsets]), (part + 1).cast("int"))
+    if not offsets:
+        base = F.lit(start)
+    return numbered.withColumn(key, (base + in_part + F.lit(1)).cast("long")).drop("_rowpos")
 
 
 def max_key(df: DataFrame, key: str) -> int:

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import epoch_ms_to_timestamp
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import assign_dense_keys
+from eventlake.operators.keys import SMALL_ROWS, assign_dense_keys
 from eventlake.operators.normalize import (
     geometry_table,
     properties_table,
@@ -153,7 +153,9 @@ def _new_members(
         start = int(stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
         known = broadcast_if_small(stored.select(value).distinct())
         new = first.join(known, value, "left_anti")
-    keyed = assign_dense_keys(new, [F.asc("_first_pid"), F.asc(value)], key, start=start)
+    keyed = assign_dense_keys(
+        new, [F.asc("_first_pid"), F.asc(value)], key, start=start, small_rows=SMALL_ROWS
+    )
     return keyed.select(key, value)
 
 
@@ -253,7 +255,7 @@ def window_order(features: DataFrame, log: DataFrame) -> DataFrame:
     starts = log.groupBy("doc_id").agg(F.min("window_start").alias("window_start"))
     docs = features.select("doc_id").distinct().join(starts, "doc_id", "left")
     numbered = assign_dense_keys(
-        docs, [F.asc_nulls_last("window_start"), F.asc("doc_id")], "batch_no"
+        docs, [F.asc_nulls_last("window_start"), F.asc("doc_id")], "batch_no", small_rows=SMALL_ROWS
     )
     return numbered.select("doc_id", "batch_no")
 

@@ -22,7 +22,7 @@ from eventlake.functions.columns import (
     split_wrapped_list,
 )
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import assign_dense_keys
+from eventlake.operators.keys import SMALL_ROWS, assign_dense_keys
 from eventlake.operators.versions import (
     empty_state,
     merge_versions,
@@ -165,7 +165,9 @@ def stream_dimension_upsert(
             known = broadcast_if_small(stored.select("member").distinct())
             new = tokens.join(known, "member", "left_anti")
             top = int(stored.agg(F.coalesce(F.max("member_key"), F.lit(0))).first()[0])
-            keyed = assign_dense_keys(new, [F.asc("member")], "member_key", start=top)
+            keyed = assign_dense_keys(
+                new, [F.asc("member")], "member_key", start=top, small_rows=SMALL_ROWS
+            )
             out = out.unionByName(
                 keyed.select(F.lit(dim).alias("dimension"), "member", "member_key")
             )
@@ -242,7 +244,10 @@ def stream_landed_documents(
         features, bad = parse_documents(docs)
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
         order = assign_dense_keys(
-            docs.select("doc_id", "landed_at"), [F.asc("landed_at"), F.asc("doc_id")], "batch_no"
+            docs.select("doc_id", "landed_at"),
+            [F.asc("landed_at"), F.asc("doc_id")],
+            "batch_no",
+            small_rows=SMALL_ROWS,
         ).select("doc_id", "batch_no")
         load_batches(wh, features, order, batch_id + 1, sources, types)
 
