@@ -176,3 +176,25 @@ BUILD_TYPE_BRIDGE_SQL = _dimension_sql("types", "tid", "known_types").replace(
 SELECT d.tid, t.pid FROM (SELECT pid, unnest({_TOK.format(c='types')}) AS v FROM keyed) t
 LEFT JOIN (SELECT types, min(tid) AS tid FROM dim GROUP BY types) d ON d.types = t.v
 """
+
+_SOURCES_DIM_SQL = _dimension_sql("sources", "sid", "known_sources").replace(
+    "SELECT sid, sources FROM known_sources\nUNION ALL",
+    ", dim AS (SELECT sid, sources FROM known_sources\nUNION ALL",
+    1,
+) + f"""),
+  lookup AS (SELECT sources, min(sid) AS sid FROM dim GROUP BY sources),
+  lists AS (SELECT pid, {_TOK.format(c='sources')} AS ts, {_TOK.format(c='ids')} AS ti FROM keyed)
+"""
+
+BUILD_SOURCE_BRIDGE_SQL = _SOURCES_DIM_SQL + """
+, pairs AS (SELECT DISTINCT ts[i] AS s, ti[i] AS idstr
+            FROM lists, LATERAL (SELECT unnest(range(1, len(ts) + 1)) AS i))
+SELECT l.sid, k.pid FROM pairs p
+LEFT JOIN lookup l ON l.sources = p.s
+LEFT JOIN keyed k ON k.id = p.idstr
+"""
+
+BUILD_SOURCE_OWNER_BRIDGE_SQL = _SOURCES_DIM_SQL + """
+SELECT DISTINCT l.sid, t.pid FROM (SELECT pid, unnest(ts) AS s FROM lists) t
+JOIN lookup l ON l.sources = t.s
+"""

@@ -80,6 +80,11 @@ CASES = {
     "build_sources_dimension": (tables.run_build_sources_dimension, tables.BUILD_SOURCES_DIMENSION_SQL),
     "build_types_dimension": (tables.run_build_types_dimension, tables.BUILD_TYPES_DIMENSION_SQL),
     "build_type_bridge": (tables.run_build_type_bridge, tables.BUILD_TYPE_BRIDGE_SQL),
+    "build_source_bridge": (tables.run_build_source_bridge, tables.BUILD_SOURCE_BRIDGE_SQL),
+    "build_source_owner_bridge": (
+        tables.run_build_source_owner_bridge,
+        tables.BUILD_SOURCE_OWNER_BRIDGE_SQL,
+    ),
 }
 
 ORDERED = {"peak_hour_by_magnitude": (magnitude.run_peak_hour_by_magnitude, magnitude.PEAK_HOUR_BY_MAGNITUDE_SQL)}
