@@ -137,3 +137,27 @@ binned AS (
   FROM cur
 )
 """
+
+
+def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Every nested struct leaf as a top-level column named by its path.
+
+    Arrays stay whole. Names contain ``sep``, so refer to them with backticks.
+    """
+    from pyspark.sql.types import StructType
+
+    def leaves(schema: StructType, prefix: list[str]):
+        for f in schema.fields:
+            path = [*prefix, f.name]
+            if isinstance(f.dataType, StructType):
+                yield from leaves(f.dataType, path)
+            else:
+                yield path
+
+    cols = []
+    for path in leaves(df.schema, []):
+        c = F.col(f"`{path[0]}`")
+        for part in path[1:]:
+            c = c.getField(part)
+        cols.append(c.alias(sep.join(path)))
+    return df.select(*cols)

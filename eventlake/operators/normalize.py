@@ -130,3 +130,13 @@ def source_owner_bridge(keyed: DataFrame, sources_dim: DataFrame) -> DataFrame:
         .select("sid", "pid")
         .distinct()
     )
+
+
+def join_event_geometry(properties: DataFrame, geometry: DataFrame) -> DataFrame:
+    """Events with their location: a one-to-one equi-join on ``pid``.
+
+    Both tables are keyed by ``pid`` and of the same size, so the join
+    shuffles both sides on ``pid`` (or reads co-partitioned files) and never
+    broadcasts a side that grows with the data.
+    """
+    return properties.join(geometry.drop("id"), "pid")

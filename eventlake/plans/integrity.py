@@ -97,6 +97,74 @@ def check_foreign_keys(features: DataFrame, docs: DataFrame, log: DataFrame) ->
     return out.withColumnRenamed("table_name", "child_table")
 
 
+def check_foreign_key(
+    child: DataFrame, column: str, parent: DataFrame, key: str, child_name: str
+) -> DataFrame:
+    """Child key values with no parent row; null child keys pass."""
+    parents = parent.select(F.col(key).alias(column)).distinct()
+    return (
+        child.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count(F.lit(1)).alias("child_rows"))
+        .join(parents, column, "left_anti")
+        .select(
+            F.lit(child_name).alias("table_name"),
+            F.lit(column).alias("key_column"),
+            F.col(column).cast("string").alias("key_value"),
+            "child_rows",
+        )
+    )
+
+
+def warehouse_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key and reference violations of the seven loaded tables.
+
+    Primary keys: ``properties.pid``, ``geometry.pid``, ``sources.sid``,
+    ``types.tid`` and the unique ``properties.id``; references from the
+    bridges, the geometry and the related events to their parents. One row per
+    violating value: ``check`` ('unique' or 'reference'), table, column,
+    value and the rows involved.
+    """
+    unique = [
+        ("properties", "pid"), ("properties", "id"), ("geometry", "pid"),
+        ("sources", "sid"), ("types", "tid"),
+    ]
+    refs = [
+        ("geometry", "pid", "properties", "pid"),
+        ("sources_properties", "sid", "sources", "sid"),
+        ("sources_properties", "pid", "properties", "pid"),
+        ("types_properties", "tid", "types", "tid"),
+        ("types_properties", "pid", "properties", "pid"),
+        ("related_events", "original_event_pid", "properties", "pid"),
+    ]
+    out = None
+    for table, col in unique:
+        v = (
+            tables[table]
+            .groupBy(col)
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col(col).isNull() | (F.col("rows") > 1))
+            .select(
+                F.lit("unique").alias("check"),
+                F.lit(table).alias("table_name"),
+                F.lit(col).alias("key_column"),
+                F.col(col).cast("string").alias("key_value"),
+                "rows",
+            )
+        )
+        out = v if out is None else out.unionByName(v)
+    for child, col, parent, key in refs:
+        v = check_foreign_key(tables[child], col, tables[parent], key, child).select(
+            F.lit("reference").alias("check"),
+            "table_name",
+            "key_column",
+            "key_value",
+            F.col("child_rows").alias("rows"),
+        )
+        out = out.unionByName(v)
+    return out
+
+
 # --- runners -----------------------------------------------------------------
 
 

@@ -105,6 +105,17 @@ class Warehouse:
         )
         marker.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The seven event tables as of the committed loads."""
+        loads = self.committed_loads()
+        return {name: self.read(name, loads) for name in TABLE_NAMES}
+
+    def register_views(self, prefix: str = "") -> None:
+        """A temporary view per event table over the committed loads, for SQL."""
+        for name, df in self.tables().items():
+            if df is not None:
+                df.createOrReplaceTempView(f"{prefix}{name}")
+
     def row_counts(self) -> DataFrame:
         """Rows per event table over committed loads."""
         loads = self.committed_loads()
@@ -275,6 +286,22 @@ def load_event_warehouse(
     return wh.row_counts()
 
 
+def run_warehouse_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse, then check keys and references of its seven tables."""
+    from eventlake.plans.integrity import warehouse_violations
+
+    root = os.path.join(run_folder(spark, "warehouse_integrity"), "warehouse")
+    load_event_warehouse(
+        spark,
+        quake_features(spark, tables_dir),
+        fetch_log(spark, tables_dir),
+        known_sources(spark, tables_dir),
+        known_types(spark, tables_dir),
+        root,
+    )
+    return warehouse_violations(Warehouse(spark, root).tables())
+
+
 def run_load_event_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = os.path.join(run_folder(spark, "event_warehouse"), "warehouse")
     return load_event_warehouse(
