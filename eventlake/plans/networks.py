@@ -10,7 +10,7 @@ pairs are ever materialised row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import epoch_ms_to_timestamp, month_start, split_wrapped_list
@@ -23,16 +23,28 @@ HLL_LG_CONFIG_K = 14
 
 def network_contribution_share(features: DataFrame) -> DataFrame:
     """Per source token: events listing it, events it is the primary network of,
-    and its share of all current events."""
+    and its share of all current events.
+
+    One pass: every event yields one row per distinct source (or one null row
+    when it lists none), flagged on its first row; the number of events is the
+    sum of those flags, a window over the small per-source table.
+    """
     ev = current_events(features, ["net", "sources"])
-    total = ev.agg(F.count(F.lit(1))).scalar()
     listed = ev.select(
-        "net", F.explode(F.array_distinct(split_wrapped_list("sources"))).alias("source")
+        "net",
+        F.posexplode_outer(F.array_distinct(split_wrapped_list("sources"))).alias("pos", "source"),
     )
-    return listed.groupBy("source").agg(
+    per_source = listed.groupBy("source").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("net") == F.col("source"), 1)).alias("primary_events"),
-    ).withColumn("share", F.col("events") / total)
+        F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, 1)).alias("_firsts"),
+    )
+    total = F.sum("_firsts").over(Window.partitionBy())
+    return (
+        per_source.withColumn("share", F.col("events") / total)
+        .where(F.col("source").isNotNull())
+        .select("source", "events", "primary_events", "share")
+    )
 
 
 def _pairs_per_token_set(tokens: F.Column, left: str, right: str) -> F.Column:
@@ -102,10 +114,10 @@ def approx_top_networks(features: DataFrame, threshold: float = 0.05) -> DataFra
     """
     nets = features.select(F.col("properties.net").alias("net")).where(F.col("net").isNotNull())
     counts = nets.groupBy("net").agg(F.count(F.lit(1)).cast("double").alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows")).scalar()
-    return (
-        counts.withColumn("share", F.col("approx_rows") / total)
-        .where(F.col("share") >= threshold)
+    # One row per network: the total is a window over that small table.
+    total = F.sum("approx_rows").over(Window.partitionBy())
+    return counts.withColumn("share", F.col("approx_rows") / total).where(
+        F.col("share") >= threshold
     )
 
 
