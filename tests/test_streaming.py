@@ -107,3 +107,43 @@ def test_landed_documents_load_once(spark):
     again = jobs.stream_landed_documents(spark, docs, known_sources(spark, d), known_types(spark, d), root)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in rows)
     assert raw_documents(spark, d).count() > 0
+
+
+def _landed_brute_force(d: str) -> dict:
+    import json
+
+    _, docs = duckdb_rows(d, "SELECT doc_id, landed_at, path, body FROM raw_documents")
+    first = {}
+    for doc_id, landed, path, body in sorted(docs, key=lambda r: (r[1], r[2])):
+        first.setdefault(doc_id, (landed, body))
+    loaded: dict[str, tuple] = {}
+    for doc_id, (landed, body) in sorted(first.items(), key=lambda kv: (kv[1][0], kv[0])):
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(parsed, dict) or not isinstance(parsed.get("features"), list):
+            continue
+        best: dict[str, dict] = {}
+        for f in parsed["features"]:
+            if not isinstance(f, dict) or f.get("id") is None:
+                continue
+            p = f.get("properties") or {}
+            u = p.get("updated")
+            cur = best.get(f["id"])
+            if cur is None or (u is not None and (cur["u"] is None or u > cur["u"])):
+                best[f["id"]] = {"u": u, "mag": p.get("mag")}
+        for i, v in best.items():
+            if i not in loaded:
+                loaded[i] = (doc_id, None if v["mag"] is None else float(v["mag"]))
+    return loaded
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landed_documents_match_brute_force(spark, scale):
+    d = data_dir(scale)
+    root = tempfile.mkdtemp(prefix="stream-docs-bf-")
+    docs = stream_parquet(spark, os.path.join(d, "raw_documents.parquet"), RAW_DOCUMENT_SCHEMA)
+    out = jobs.stream_landed_documents(spark, docs, known_sources(spark, d), known_types(spark, d), root)
+    got = {r.id: (r.doc_id, r.mag) for r in out.collect()}
+    assert got == _landed_brute_force(d)
