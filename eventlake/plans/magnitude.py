@@ -10,11 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import (
-    hour_of_day,
-    magnitude_bin,
-    valid_magnitude,
-)
+from eventlake.functions.columns import hour_of_day, magnitude_bin
 from eventlake.operators.current import CURRENT_EVENTS_SQL, current_events
 from eventlake.sources.tables import quake_features
 
@@ -175,10 +171,6 @@ def approx_depth_quantiles_by_bin(
     )
 
 
-def max_valid_mag():
-    return F.max(valid_magnitude("mag"))
-
-
 # --- runners: (spark, tables_dir) -> DataFrame -------------------------------
 
 

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from eventlake.operators.current import CURRENT_EVENTS_SQL
 from eventlake.operators.versions import (
     empty_state,
