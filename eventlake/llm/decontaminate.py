@@ -86,7 +86,8 @@ def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     """
     asked = stored(question_windows(questions.where("item_id is not null").dropDuplicates(["item_id"])), "question-windows")
     named = docs.where("doc_id is not null").select("doc_id", whole_text().alias("text"))
-    windows = named.select("doc_id", F.posexplode(window_hashes(template_words(F.col("text")))).alias("doc_pos", "hash"))
+    words = named.select("doc_id", template_words(F.col("text")).alias("w"))
+    windows = words.select("doc_id", F.posexplode(window_hashes(F.col("w"))).alias("doc_pos", "hash"))
     hits = windows.join(broadcast_if_small(asked), "hash")
     matches = stored(
         hits.groupBy("doc_id", "item_id", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
