@@ -5,7 +5,7 @@ al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each step is
 one aggregation (the smallest neighbour of every node, combined before the
 shuffle) and one join; the graph contracts into stars around each
 component's smallest node in O(log^2 n) rounds. Each round's edges are
-checkpointed, so lineage stays short and a lost executor costs one round.
+written to the shared folder, so lineage stays short and a lost executor costs one round.
 
 Nodes are compared in binary text order, the order of Spark's string type.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import checkpoint_root
+from eventlake.session import run_folder
 
 MAX_ROUNDS = 64
 
@@ -57,22 +57,28 @@ def _small_star(e: DataFrame) -> DataFrame:
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every edge joins a root (never a larger endpoint) to a leaf
     that has exactly one edge to a smaller node."""
-    parents = e.groupBy("b").agg(F.count(F.lit(1)).alias("_n"))
-    if parents.where(F.col("_n") > 1).limit(1).count() > 0:
-        return False
-    inner = e.select("a").join(e.select(F.col("b").alias("a")), "a", "left_semi")
-    return inner.limit(1).count() == 0
+    ends = e.select(F.col("a").alias("n"), F.lit(0).alias("up")).unionByName(
+        e.select(F.col("b").alias("n"), F.lit(1).alias("up"))
+    )
+    uses = ends.groupBy("n").agg(F.sum("up").alias("up"), F.min("up").alias("low"))
+    odd = uses.agg(F.count_if((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("low") == 0))).alias("odd"))
+    return odd.first()["odd"] == 0
+
+
+def _written(e: DataFrame) -> DataFrame:
+    path = run_folder(e.sparkSession, "components")
+    e.write.parquet(path)
+    return e.sparkSession.read.schema(e.schema).parquet(path)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` for every node: ``component`` is the smallest node of
     its component. ``nodes`` has column ``node``; ``edges`` has ``src, dst``."""
-    checkpoint_root(nodes.sparkSession)
-    e = _canonical(edges).checkpoint(eager=True)
+    e = _written(_canonical(edges))
     for _ in range(MAX_ROUNDS):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
             break
+        e = _written(_small_star(_large_star(e)))
     else:
         raise RuntimeError("connected components did not converge")
     parent = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
