@@ -29,6 +29,8 @@ from eventlake.llm.corpus import documents, whole_text
 from eventlake.llm.token_counts import CACHED_WORDS, SPACE_MARK, default_model_path, pre_tokens
 
 BYTE_PENALTY = 10.0  # log score of a byte piece below that of the rarest piece
+TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE = 30_000
 _MARK = SPACE_MARK.encode()
 
 
@@ -201,12 +203,16 @@ class TextEncoder:
         self.model, self.known = model, {}
 
     def __call__(self, texts: pd.Series) -> list[np.ndarray]:
+        runs = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return [ids for run in runs for ids in self._encode(run)]
+
+    def _encode(self, texts: pd.Series) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         parts = [pre_tokens(t) for t in texts]
         missing = [w for w in set().union(*parts) if w not in self.known]
-        for at in range(0, len(missing), 50_000):
-            words = missing[at : at + 50_000]
+        for at in range(0, len(missing), WORDS_AT_ONCE):
+            words = missing[at : at + WORDS_AT_ONCE]
             units = [_MARK + w.replace(" ", SPACE_MARK).encode("utf-8", "replace") for w in words]
             self.known.update(zip(words, self.model.encode_words(units)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<i4") for p in parts]

@@ -28,6 +28,7 @@ from eventlake.llm.corpus import documents, whole_text
 MODEL_FILE = "piece_bpe_32k.model"
 MAX_TOKENS = 4096
 CACHED_WORDS = 400_000  # entries of a task's cache before it starts afresh
+TEXTS_AT_ONCE = 1000  # texts whose words are in memory together
 CACHED_LENGTH = 64  # longer pre-tokens rarely recur and are not kept
 
 SPACE_MARK = "▁"
@@ -61,6 +62,10 @@ class PieceCounts:
         self.known = dict(frequent)
 
     def __call__(self, texts: pd.Series) -> list[int]:
+        runs = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
+        return [n for run in runs for n in self._count(run)]
+
+    def _count(self, texts: pd.Series) -> list[int]:
         if len(self.known) > len(self.frequent) + CACHED_WORDS:
             self.known = dict(self.frequent)
         known, parts = self.known, [pre_tokens(t) for t in texts]
