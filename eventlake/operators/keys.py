@@ -10,61 +10,43 @@ slice its starting offset, and ``offset + position`` is the dense key.
 
 Range partitioning samples the data and splits even a very busy day into
 several slices, because the ordering ends with a unique column. The numbered
-rows are checkpointed before the counts are taken, so both reads see the same
+rows are stored before the counts are taken, so both reads see the same
 partitioning; the offsets, one per partition, travel as a literal array.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.session import checkpoint_root
+from eventlake.session import run_folder
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
-# Row bound under which keys are numbered by one window in one task, like a
-# size-checked broadcast: counting costs one small job, the range path several.
-SMALL_ROWS = 100_000
-
-
 def assign_dense_keys(
     df: DataFrame,
     order: list[Column],
     key: str,
     start: int = 0,
     num_partitions: int | None = None,
-    small_rows: int = 0,
 ) -> DataFrame:
     """Add ``key`` = ``start`` + 1, 2, ... in the order given by ``order``.
 
     ``order`` must be a total order over the rows (end it with a unique
-    column). With ``small_rows`` > 0, an input of at most that many rows
-    (checked by counting) is numbered by a single window; the result is then
-    not materialised. Otherwise the range-partitioned path numbers the rows
-    and the result is read from a checkpoint.
+    column). The numbered rows are stored, so later readers fetch only the
+    columns they need.
     """
-    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
-        rank = F.row_number().over(Window.orderBy(*order))
-        return df.withColumn(key, (F.lit(start) + rank).cast("long"))
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Both persists let the range sampling, the numbering and the checkpoint
-    # write share one computation of ``df``; a lost block is recomputed from
-    # lineage, and the sort makes the numbering the same on recomputation.
-    src = df.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (
-        src.repartitionByRange(n, *order)
+        df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rowpos", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    numbered = ordered.checkpoint(eager=True)
-    ordered.unpersist()
-    src.unpersist()
+    path = run_folder(spark, "dense_keys")
+    ordered.write.parquet(path)
+    numbered = spark.read.schema(ordered.schema).parquet(path)
     part = F.shiftright(F.col("_rowpos"), _ROW_BITS)
     # One count per partition (bounded by the partition count, not the data)
     # comes back to the driver and returns as a literal array of offsets.

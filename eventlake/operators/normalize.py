@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import split_wrapped_list
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import SMALL_ROWS, assign_dense_keys, max_key
+from eventlake.operators.keys import assign_dense_keys, max_key
 from eventlake.schema import GEOMETRY_TABLE_COLUMNS, PROPERTIES_TABLE_COLUMNS
 
 # Flat fields an event frame needs to build all seven tables.
@@ -90,8 +90,7 @@ def upsert_dimension(
         new,
         [F.asc("_first_pid"), F.asc(value)],
         key,
-        start=max_key(stored, key),
-        small_rows=SMALL_ROWS,
+        start=max_key(stored, key)
     )
     return stored.select(key, value).unionByName(numbered.select(key, value))
 

@@ -25,24 +25,25 @@ def network_contribution_share(features: DataFrame) -> DataFrame:
     """Per source token: events listing it, events it is the primary network of,
     and its share of all current events.
 
-    One pass: every event yields one row per distinct source (or one null row
-    when it lists none), flagged on its first row; the number of events is the
-    sum of those flags, a window over the small per-source table.
+    One pass: every event yields one row per distinct value of its sources and
+    its network (or one null row when it has neither), marked as listed, primary
+    or both. The number of events is the sum of first rows, a window over the
+    small per-source table. Networks that no event lists are left out.
     """
     ev = current_events(features, ["net", "sources"])
-    listed = ev.select(
-        "net",
-        F.posexplode_outer(F.array_distinct(split_wrapped_list("sources"))).alias("pos", "source"),
-    )
-    per_source = listed.groupBy("source").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("net") == F.col("source"), 1)).alias("primary_events"),
-        F.count(F.when(F.coalesce(F.col("pos"), F.lit(0)) == 0, 1)).alias("_firsts"),
+    tokens = F.coalesce(split_wrapped_list("sources"), F.array().cast("array<string>"))
+    named = ev.select("net", tokens.alias("tokens"))
+    values = F.array_distinct(F.array_compact(F.concat("tokens", F.array("net"))))
+    rows = named.select("net", "tokens", F.posexplode_outer(values).alias("pos", "source"))
+    per_source = rows.groupBy("source").agg(
+        F.count_if(F.array_contains("tokens", F.col("source"))).alias("events"),
+        F.count_if(F.col("net") == F.col("source")).alias("primary_events"),
+        F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("_firsts"),
     )
     total = F.sum("_firsts").over(Window.partitionBy())
     return (
         per_source.withColumn("share", F.col("events") / total)
-        .where(F.col("source").isNotNull())
+        .where(F.col("source").isNotNull() & (F.col("events") > 0))
         .select("source", "events", "primary_events", "share")
     )
 
@@ -150,7 +151,8 @@ _TOKENS = "list_distinct(list_filter(string_split({c}, ','), lambda x: x <> ''))
 
 NETWORK_CONTRIBUTION_SHARE_SQL = CURRENT_EVENTS_SQL + """
 , listed AS (SELECT id, net, unnest(""" + _TOKENS.format(c="sources") + """) AS source FROM cur)
-SELECT source, count(*) AS events, count(*) FILTER (WHERE net = source) AS primary_events,
+SELECT source, count(*) AS events,
+       (SELECT count(*) FROM cur WHERE cur.net = listed.source) AS primary_events,
        count(*) / (SELECT count(*) FROM cur) AS share
 FROM listed GROUP BY source
 """

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import epoch_ms_to_timestamp
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import SMALL_ROWS, assign_dense_keys
+from eventlake.operators.keys import assign_dense_keys
 from eventlake.operators.normalize import (
     geometry_table,
     properties_table,
@@ -42,13 +42,17 @@ from eventlake.operators.normalize import (
     source_tokens,
     type_tokens,
 )
-from eventlake.schema import TABLE_NAMES
+from eventlake.schema import TABLE_NAMES, TABLE_SCHEMAS
 from eventlake.session import checkpoint_root, run_folder
 from eventlake.sources.tables import fetch_log, known_sources, known_types, quake_features
 
 EVENTS_INDEX = "_events"
 DOCUMENTS_INDEX = "_documents"
 COMMITS = "_commits"
+_SCHEMAS = TABLE_SCHEMAS | {
+    EVENTS_INDEX: "id string, pid bigint, doc_id bigint",
+    DOCUMENTS_INDEX: "doc_id bigint, batch_no bigint",
+}
 
 _LOAD_FIELDS = {
     "mag": "properties.mag", "place": "properties.place", "time_ms": "properties.time",
@@ -82,11 +86,15 @@ class Warehouse:
         return sorted(int(r["load_id"]) for r in rows)
 
     def read(self, table: str, loads: list[int] | None = None) -> DataFrame | None:
-        """A table restricted to committed loads (partition pruning on load_id)."""
+        """A table restricted to committed loads (partition pruning on load_id).
+
+        Its schema is declared, so a table without any row yet reads as empty.
+        """
         loads = self.committed_loads() if loads is None else loads
         if not loads:
             return None
-        df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
+        schema = f"{_SCHEMAS[table]}, load_id int"
+        df = self.spark.read.schema(schema).parquet(self.path(table))
         return df.where(F.col("load_id").isin(loads)).drop("load_id")
 
     def write(self, table: str, df: DataFrame, load_id: int) -> None:
@@ -165,7 +173,7 @@ def _new_members(
         known = broadcast_if_small(stored.select(value).distinct())
         new = first.join(known, value, "left_anti")
     keyed = assign_dense_keys(
-        new, [F.asc("_first_pid"), F.asc(value)], key, start=start, small_rows=SMALL_ROWS
+        new, [F.asc("_first_pid"), F.asc(value)], key, start=start
     )
     return keyed.select(key, value)
 
@@ -202,7 +210,7 @@ def load_batches(
         stored_types = seed_types.select("tid", "types")
         seed = (stored_sources, stored_types)
 
-    events = _first_versions(features, order)
+    events = _first_versions(features.where(F.col("id").isNotNull()), order)
     if stored_events is not None:
         events = events.join(stored_events.select("id"), "id", "left_anti")
     start = 0
@@ -257,7 +265,7 @@ def load_batches(
     wh.write("related_events", related_events_table(keyed), load_id)
     wh.write(EVENTS_INDEX, keyed.select("id", "pid", "doc_id"), load_id)
     wh.write(DOCUMENTS_INDEX, order.select("doc_id", "batch_no"), load_id)
-    wh.commit(load_id, 0)
+    wh.commit(load_id, wh.read(DOCUMENTS_INDEX, [load_id]).count())
     return True
 
 
@@ -266,7 +274,7 @@ def window_order(features: DataFrame, log: DataFrame) -> DataFrame:
     starts = log.groupBy("doc_id").agg(F.min("window_start").alias("window_start"))
     docs = features.select("doc_id").distinct().join(starts, "doc_id", "left")
     numbered = assign_dense_keys(
-        docs, [F.asc_nulls_last("window_start"), F.asc("doc_id")], "batch_no", small_rows=SMALL_ROWS
+        docs, [F.asc_nulls_last("window_start"), F.asc("doc_id")], "batch_no"
     )
     return numbered.select("doc_id", "batch_no")
 

@@ -95,12 +95,18 @@ PROPERTIES_TABLE_COLUMNS = (
 GEOMETRY_TABLE_COLUMNS = ("longitude", "latitude", "depth", "id", "pid")
 
 # The seven normalised tables, in the order a load writes them.
-TABLE_NAMES = (
-    "properties",
-    "geometry",
-    "sources",
-    "sources_properties",
-    "types",
-    "types_properties",
-    "related_events",
-)
+TABLE_SCHEMAS = {
+    "properties": (
+        "id string, mag double, place string, time timestamp_ntz, updated timestamp_ntz, tz double,"
+        " felt double, cdi double, mmi double, alert string, status string, tsunami bigint, sig bigint,"
+        " net string, code string, nst double, dmin double, rms double, gap double, magType string,"
+        " type string, title string, pid bigint"
+    ),
+    "geometry": "longitude double, latitude double, depth double, id string, pid bigint",
+    "sources": "sid bigint, sources string",
+    "sources_properties": "sid bigint, pid bigint",
+    "types": "tid bigint, types string",
+    "types_properties": "tid bigint, pid bigint",
+    "related_events": "original_event_pid bigint, related_event_id_str string",
+}
+TABLE_NAMES = tuple(TABLE_SCHEMAS)

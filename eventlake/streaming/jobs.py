@@ -22,7 +22,7 @@ from eventlake.functions.columns import (
     split_wrapped_list,
 )
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import SMALL_ROWS, assign_dense_keys
+from eventlake.operators.keys import assign_dense_keys
 from eventlake.operators.versions import (
     empty_state,
     merge_versions,
@@ -30,7 +30,7 @@ from eventlake.operators.versions import (
     state_view,
 )
 from eventlake.plans.quality import window_starts
-from eventlake.plans.warehouse import EVENTS_INDEX, Warehouse, load_batches
+from eventlake.plans.warehouse import DOCUMENTS_INDEX, EVENTS_INDEX, Warehouse, load_batches
 from eventlake.schema import FEATURE_ROW_SCHEMA, RAW_DOCUMENT_SCHEMA
 from eventlake.session import checkpoint_root, run_folder
 from eventlake.sources.geojson import first_landings, parse_documents
@@ -166,7 +166,7 @@ def stream_dimension_upsert(
             new = tokens.join(known, "member", "left_anti")
             top = int(stored.agg(F.coalesce(F.max("member_key"), F.lit(0))).first()[0])
             keyed = assign_dense_keys(
-                new, [F.asc("member")], "member_key", start=top, small_rows=SMALL_ROWS
+                new, [F.asc("member")], "member_key", start=top
             )
             out = out.unionByName(
                 keyed.select(F.lit(dim).alias("dimension"), "member", "member_key")
@@ -241,13 +241,15 @@ def stream_landed_documents(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         docs = first_landings(batch)
+        loaded = wh.read(DOCUMENTS_INDEX)
+        if loaded is not None:
+            docs = docs.join(loaded.select("doc_id"), "doc_id", "left_anti")
         features, bad = parse_documents(docs)
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
         order = assign_dense_keys(
             docs.select("doc_id", "landed_at"),
             [F.asc("landed_at"), F.asc("doc_id")],
             "batch_no",
-            small_rows=SMALL_ROWS,
         ).select("doc_id", "batch_no")
         load_batches(wh, features, order, batch_id + 1, sources, types)
 

@@ -22,7 +22,7 @@ def test_dense_keys_ignore_partitioning(spark):
         )
         assert got == want
     assert sorted(p for _, p in want) == list(range(11, 5011))
-    small = assign_dense_keys(df, [F.asc("t"), F.asc("id")], "pid", 10, small_rows=10000)
+    small = assign_dense_keys(df, [F.asc("t"), F.asc("id")], "pid", 10)
     assert sorted((r.id, r.pid) for r in small.collect()) == want
 
 

@@ -38,3 +38,20 @@ def test_hours_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert utc == other
+
+
+def test_primary_events_include_those_that_do_not_list_their_network(spark):
+    """Two made-up events of network ``aa``; the second one lists only ``bb``."""
+    from eventlake.plans.networks import network_contribution_share
+    from eventlake.sources.tables import quake_features
+
+    schema = quake_features(spark, data_dir("sf0.001")).schema
+    properties = schema["properties"].dataType.fieldNames()
+    rows = []
+    for event, sources in (("aa1", ",aa,bb,"), ("aa2", ",bb,")):
+        given = {"net": "aa", "sources": sources, "updated": 1}
+        rows.append((event, 1, "Feature", tuple(given.get(n) for n in properties), None))
+    order = [schema.fieldNames().index(n) for n in ("id", "doc_id", "type", "properties", "geometry")]
+    assert order == sorted(order)
+    shares = network_contribution_share(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(tuple(r) for r in shares) == [("aa", 1, 2, 0.5), ("bb", 2, 0, 1.0)]

@@ -147,3 +147,30 @@ def test_landed_documents_match_brute_force(spark, scale):
     out = jobs.stream_landed_documents(spark, docs, known_sources(spark, d), known_types(spark, d), root)
     got = {r.id: (r.doc_id, r.mag) for r in out.collect()}
     assert got == _landed_brute_force(d)
+
+
+def test_landed_documents_recover_from_an_unreadable_start(spark):
+    """An error page first, then a document with one event and one feature without an id,
+    then a broken copy of that document. All bodies are made up for this test."""
+    import datetime as dt
+    import json
+
+    root = tempfile.mkdtemp(prefix="stream-start-")
+    feature = {"type": "Feature", "id": "zz1", "properties": {"mag": 2.5, "time": 1, "updated": 2}, "geometry": None}
+    bodies = [
+        (1, "<html>error</html>"),
+        (2, json.dumps({"type": "FeatureCollection", "features": [feature, {**feature, "id": None}]})),
+        (2, '{"features": [tru'),
+    ]
+    d = data_dir("sf0.001")
+    landing = os.path.join(root, "landing")
+    for n, (doc_id, body) in enumerate(bodies):
+        row = (doc_id, dt.datetime(2020, 1, 1 + n), f"{n}.json", body)
+        spark.createDataFrame([row], RAW_DOCUMENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        docs = stream_parquet(spark, landing, RAW_DOCUMENT_SCHEMA)
+        out = jobs.stream_landed_documents(
+            spark, docs, known_sources(spark, d), known_types(spark, d), os.path.join(root, "run")
+        )
+        assert [r.id for r in out.collect()] == (["zz1"] if n else [])
+    bad = spark.read.parquet(os.path.join(root, "run", "quarantine", "batch=*"))
+    assert bad.count() == 1
