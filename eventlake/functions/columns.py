@@ -43,6 +43,13 @@ def epoch_ms_to_timestamp(c: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", _col(c), epoch)
 
 
+def epoch_ms(ts: Column | str) -> Column:
+    """A UTC ``TIMESTAMP_NTZ`` as epoch milliseconds, rounded down."""
+    epoch = F.lit(_EPOCH_NTZ_TEXT).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, _col(ts))
+    return ((micros - F.pmod(micros, F.lit(1000))) / 1000).cast("long")
+
+
 def hour_of_day(ts: Column | str) -> Column:
     """UTC hour 0-23 of a ``TIMESTAMP_NTZ`` (null stays null)."""
     return F.hour(_col(ts)).cast("int")

@@ -53,17 +53,18 @@ def type_tokens(keyed: DataFrame) -> DataFrame:
     return keyed.select("pid", F.explode(split_wrapped_list("types")).alias("types"))
 
 
-def source_tokens(keyed: DataFrame) -> DataFrame:
+def source_tokens(keyed: DataFrame, *carried: str) -> DataFrame:
     """One row per ``sources`` token with the ``ids`` token at the same position.
 
     The source list sets the row count: surplus ids are ignored and a missing
-    id gives a null ``id_str``.
+    id gives a null ``id_str``. Columns named in ``carried`` are kept.
     """
     return keyed.select(
         "pid",
+        *carried,
         split_wrapped_list("ids").alias("_ids"),
         F.posexplode(split_wrapped_list("sources")).alias("_pos", "sources"),
-    ).select("pid", "sources", F.get(F.col("_ids"), F.col("_pos")).alias("id_str"))
+    ).select("pid", *carried, "sources", F.get(F.col("_ids"), F.col("_pos")).alias("id_str"))
 
 
 def related_events_table(keyed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import region_of_place, valid_magnitude
+from eventlake.functions.columns import is_bad_number, region_of_place, valid_magnitude
 from eventlake.operators.current import CURRENT_EVENTS_SQL, current_events
 from eventlake.sources.tables import quake_features
 
@@ -79,6 +79,23 @@ def region_event_counts(features: DataFrame) -> DataFrame:
     )
 
 
+def depth_by_region(features: DataFrame) -> DataFrame:
+    """Event count and min / mean / max depth per region; no region is a group too."""
+    depth = F.when(~is_bad_number("depth"), F.col("depth"))
+    ev = current_events(features, ["place", "depth"])
+    return (
+        ev.select(region_of_place("place").alias("region"), depth.alias("depth"))
+        .groupBy("region")
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.count("depth").alias("depth_count"),
+            F.min("depth").alias("min_depth"),
+            F.avg("depth").alias("avg_depth"),
+            F.max("depth").alias("max_depth"),
+        )
+    )
+
+
 def regional_burst_days(
     features: DataFrame, span_days: int = 731, factor: float = 10.0, min_events: int = 5
 ) -> DataFrame:
@@ -152,6 +169,10 @@ def run_region_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_event_counts(quake_features(spark, tables_dir))
 
 
+def run_depth_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return depth_by_region(quake_features(spark, tables_dir))
+
+
 def run_regional_burst_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regional_burst_days(quake_features(spark, tables_dir))
 
@@ -203,6 +224,13 @@ SELECT """ + _REGION_SQL + """ AS region, count(*) AS event_count, max(valid_mag
 FROM binned GROUP BY 1
 """
 
+DEPTH_BY_REGION_SQL = CURRENT_EVENTS_SQL + """
+, deep AS (SELECT place, CASE WHEN isfinite(depth) THEN depth END AS depth FROM cur)
+SELECT """ + _REGION_SQL + """ AS region, count(*) AS event_count, count(depth) AS depth_count,
+       min(depth) AS min_depth, avg(depth) AS avg_depth, max(depth) AS max_depth
+FROM deep GROUP BY 1
+"""
+
 REGIONAL_BURST_DAYS_SQL = CURRENT_EVENTS_SQL + """
 , daily AS (
   SELECT """ + _REGION_SQL + """ AS region, CAST(time AS DATE) AS day, count(*) AS event_count

@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.columns import epoch_ms
 from eventlake.operators.joins import broadcast_if_small
+from eventlake.operators.keys import max_key
 from eventlake.sources.tables import fetch_log
 
 OK = 200
+FEED_URL = "https://feed.example.invalid/query"
+RETRY_WAIT_SECONDS = 30
 
 
 def fetch_retry_summary(log: DataFrame) -> DataFrame:
@@ -74,45 +78,90 @@ def _months_between(start: dt.date, end: dt.date) -> int:
     return (end.year - start.year) * 12 + (end.month - start.month)
 
 
-def plan_month_windows(
-    spark: SparkSession,
-    log: DataFrame,
-    start: dt.date = dt.date(2019, 1, 1),
-    end: dt.date = dt.date(2021, 1, 1),
-) -> DataFrame:
-    """Consecutive calendar-month windows over [start, end), the last clipped.
+def _month_windows(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """``window_no, window_start, window_end``: calendar months over [start, end), the last clipped.
 
     Every bound is ``start`` plus n months, counted from the original start, so
-    month ends do not drift. ``fetched`` marks windows with a successful
-    attempt for exactly these bounds.
+    month ends do not drift.
     """
     n = _months_between(start, end) + 1 if start < end else 0
     s, e = F.lit(start), F.lit(end)
-    windows = (
+    return (
         spark.range(n)
         .select(F.col("id").cast("int").alias("window_no"))
         .withColumn("window_start", F.add_months(s, F.col("window_no")))
         .withColumn("window_end", F.least(F.add_months(s, F.col("window_no") + 1), e))
         .where(F.col("window_start") < e)
     )
-    done = (
-        log.where(F.col("status") == OK)
-        .select(
-            F.col("window_start").alias("_ws"),
-            F.col("window_end").alias("_we"),
-        )
-        .distinct()
+
+
+def _midnight(date: str) -> Column:
+    return F.to_timestamp_ntz(F.col(date).cast("string"))
+
+
+def _logged_bounds(log: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The distinct bounds that a log holds, and how month windows join them."""
+    bounds = log.select(F.col("window_start").alias("_ws"), F.col("window_end").alias("_we")).distinct()
+    same = [F.col("_ws") == _midnight("window_start"), F.col("_we") == _midnight("window_end")]
+    return broadcast_if_small(bounds), same
+
+
+def plan_month_windows(
+    spark: SparkSession,
+    log: DataFrame,
+    start: dt.date = dt.date(2019, 1, 1),
+    end: dt.date = dt.date(2021, 1, 1),
+) -> DataFrame:
+    """Consecutive calendar-month windows over [start, end), the last clipped.
+
+    ``fetched`` marks windows with a successful attempt for exactly these bounds.
+    """
+    done, same = _logged_bounds(log.where(F.col("status") == OK))
+    matched = _month_windows(spark, start, end).join(done, same, "left")
+    return matched.select("window_no", "window_start", "window_end", F.col("_ws").isNotNull().alias("fetched"))
+
+
+def plan_feed_requests(
+    spark: SparkSession,
+    log: DataFrame,
+    start: dt.date = dt.date(2019, 1, 1),
+    end: dt.date = dt.date(2021, 4, 1),
+) -> DataFrame:
+    """The requests to send next, ready for the window fetcher.
+
+    Failed windows are tried again, whatever their dates, after a wait that grows
+    with their attempts. Months of [start, end) that were never requested get
+    their first try under new document ids, in order.
+    """
+    failed = log.groupBy("doc_id").agg(
+        F.min("window_start").alias("window_start"),
+        F.max("window_end").alias("window_end"),
+        F.max("attempt").cast("int").alias("tries"),
+        F.max("requested_at").alias("last_requested_at"),
+        F.coalesce(F.bool_or(F.col("status") == OK), F.lit(False)).alias("ok"),
+    ).where(~F.col("ok"))
+    retries = failed.select(
+        "doc_id",
+        "window_start",
+        "window_end",
+        (F.col("tries") + 1).alias("attempt"),
+        F.timestamp_add("SECOND", F.col("tries") * RETRY_WAIT_SECONDS, F.col("last_requested_at")).alias("not_before"),
     )
-    done = broadcast_if_small(done)
-    matched = windows.join(
-        done,
-        (F.col("_ws") == F.to_timestamp_ntz(F.col("window_start").cast("string")))
-        & (F.col("_we") == F.to_timestamp_ntz(F.col("window_end").cast("string"))),
-        "left",
+    requested, same = _logged_bounds(log)
+    new = _month_windows(spark, start, end).join(requested, same, "left_anti")
+    # One row per month of the requested range, so one task can number them.
+    place = F.row_number().over(Window.orderBy("window_no"))
+    first_tries = new.select(
+        (place + F.lit(max_key(log, "doc_id"))).cast("long").alias("doc_id"),
+        _midnight("window_start").alias("window_start"),
+        _midnight("window_end").alias("window_end"),
+        F.lit(1).alias("attempt"),
+        F.lit(None).cast("timestamp_ntz").alias("not_before"),
     )
-    return matched.groupBy("window_no", "window_start", "window_end").agg(
-        F.bool_or(F.col("_ws").isNotNull()).alias("fetched")
+    url = F.format_string(
+        f"{FEED_URL}?format=geojson&starttime=%d&endtime=%d", epoch_ms("window_start"), epoch_ms("window_end")
     )
+    return retries.unionByName(first_tries).withColumn("request_url", url)
 
 
 def window_coverage_gaps(
@@ -184,6 +233,10 @@ def run_plan_month_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_month_windows(spark, fetch_log(spark, tables_dir))
 
 
+def run_plan_feed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan_feed_requests(spark, fetch_log(spark, tables_dir))
+
+
 def run_window_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_coverage_gaps(spark, fetch_log(spark, tables_dir))
 
@@ -219,3 +272,20 @@ SELECT window_no, window_start, window_end,
                AND f.window_end = CAST(w.window_end AS TIMESTAMP)) AS fetched
 FROM w
 """
+
+PLAN_FEED_REQUESTS_SQL = """
+WITH w AS (
+  SELECT DATE '2019-01-01' + to_months(CAST(n AS INTEGER)) AS ws, DATE '2019-01-01' + to_months(CAST(n AS INTEGER) + 1) AS we
+  FROM range(0, 27) t(n)),
+requests AS (
+  SELECT doc_id, min(window_start) AS window_start, max(window_end) AS window_end,
+         CAST(max(attempt) + 1 AS INTEGER) AS attempt,
+         max(requested_at) + to_seconds(30 * max(attempt)) AS not_before
+  FROM fetch_log GROUP BY doc_id HAVING NOT coalesce(bool_or(status = 200), false)
+  UNION ALL
+  SELECT (SELECT coalesce(max(doc_id), 0) FROM fetch_log) + row_number() OVER (ORDER BY ws), ws, we, 1, NULL
+  FROM w WHERE NOT EXISTS (SELECT 1 FROM fetch_log f WHERE f.window_start = ws AND f.window_end = we))
+SELECT *, concat('https://feed.example.invalid/query?format=geojson&starttime=', epoch_ms(window_start),
+                 '&endtime=', epoch_ms(window_end)) AS request_url
+FROM requests
+"""

@@ -17,33 +17,37 @@ set operations keyed on the batch number:
 * the source bridge pairs each source with the id at its position and finds
   that id's ``pid`` among the events loaded by the same or an earlier batch.
 
-Storage has no transactions, so each table is partitioned by ``load_id``;
-a load overwrites only its own partitions (dynamic partition overwrite) and
-writes a commit marker last. Readers see committed loads only, a committed
-load is skipped on replay, and a load that stopped between two table writes
-is simply written again under the same ``load_id``. One writer at a time.
+Storage has no transactions, so every attempt at a load writes new folders, one
+per table, and a commit marker last. Readers see committed attempts only, a
+committed load is skipped on replay, and a load that stopped between two table
+writes is simply run again. Nothing is ever overwritten. One writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import epoch_ms_to_timestamp
+from eventlake.functions.columns import epoch_ms_to_timestamp, hour_of_day, magnitude_bin, month_start, valid_magnitude
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import assign_dense_keys
+from eventlake.operators.keys import assign_dense_keys, max_key
 from eventlake.operators.normalize import (
     geometry_table,
+    join_event_geometry,
     properties_table,
     related_events_table,
     source_tokens,
     type_tokens,
 )
+from eventlake.plans.magnitude import count_by_bin_hour, rank_within_bin
 from eventlake.schema import TABLE_NAMES, TABLE_SCHEMAS
-from eventlake.session import checkpoint_root, run_folder
+from eventlake.session import run_folder
 from eventlake.sources.tables import fetch_log, known_sources, known_types, quake_features
 
 EVENTS_INDEX = "_events"
@@ -53,6 +57,8 @@ _SCHEMAS = TABLE_SCHEMAS | {
     EVENTS_INDEX: "id string, pid bigint, doc_id bigint",
     DOCUMENTS_INDEX: "doc_id bigint, batch_no bigint",
 }
+_COMMIT_SCHEMA = "load_id int, attempt string, load_month date"
+_TABLE_KEYS = {"properties": "pid", "geometry": "pid", "sources": "sid", "types": "tid"}
 
 _LOAD_FIELDS = {
     "mag": "properties.mag", "place": "properties.place", "time_ms": "properties.time",
@@ -76,43 +82,48 @@ class Warehouse:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def committed_loads(self) -> list[int]:
-        """Ids of committed loads (one small row per load)."""
+    def committed_loads(self) -> dict[int, str]:
+        """The finished attempt of every committed load (one small row per load)."""
         try:
-            marks = self.spark.read.parquet(self.path(COMMITS))
-            rows = marks.select("load_id").distinct().collect()
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path(COMMITS)).collect()
         except AnalysisException:
-            return []
-        return sorted(int(r["load_id"]) for r in rows)
+            return {}
+        return {r["load_id"]: r["attempt"] for r in rows}
 
-    def read(self, table: str, loads: list[int] | None = None) -> DataFrame | None:
-        """A table restricted to committed loads (partition pruning on load_id).
+    def create(self, sources: DataFrame, types: DataFrame) -> None:
+        """Create all tables, typed and empty but for the known dimension members.
 
-        Its schema is declared, so a table without any row yet reads as empty.
+        This is load 0. Tables that exist already stay as they are.
         """
-        loads = self.committed_loads() if loads is None else loads
-        if not loads:
-            return None
-        schema = f"{_SCHEMAS[table]}, load_id int"
-        df = self.spark.read.schema(schema).parquet(self.path(table))
-        return df.where(F.col("load_id").isin(loads)).drop("load_id")
-
-    def write(self, table: str, df: DataFrame, load_id: int) -> None:
-        """Overwrite this load's partition of ``table`` only."""
-        (
-            df.withColumn("load_id", F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.path(table))
-        )
-
-    def commit(self, load_id: int, documents: int) -> None:
-        marker = self.spark.createDataFrame(
-            [(load_id, documents)], "load_id long, documents long"
-        )
+        if self.committed_loads():
+            return
+        tables = {name: self.spark.createDataFrame([], schema) for name, schema in _SCHEMAS.items()}
+        tables["sources"] = sources.select("sid", "sources")
+        tables["types"] = types.select("tid", "types")
+        self.append(tables, 0)
+
+    def append(self, tables: dict[str, DataFrame], load_id: int, month: dt.date | None = None) -> None:
+        """Write one load's rows of every table side by side, then commit them."""
+        attempt = f"load-{load_id}-{uuid.uuid4().hex}"
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(df.write.parquet, os.path.join(self.path(name), f"attempt={attempt}"))
+                for name, df in tables.items()
+            ]
+            for write in writes:
+                write.result()
+        marker = self.spark.createDataFrame([(load_id, attempt, month)], _COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
 
+    def read_attempts(self, table: str) -> DataFrame:
+        """All rows of a table with the ``attempt`` that wrote them, committed or not."""
+        return self.spark.read.schema(f"{_SCHEMAS[table]}, attempt string").parquet(self.path(table))
+
+    def read(self, table: str, loads: dict[int, str] | None = None) -> DataFrame:
+        """A table restricted to committed loads (partition pruning on the attempt)."""
+        loads = self.committed_loads() if loads is None else loads
+        return self.read_attempts(table).where(F.col("attempt").isin(*loads.values())).drop("attempt")
+
     def tables(self) -> dict[str, DataFrame]:
         """The seven event tables as of the committed loads."""
         loads = self.committed_loads()
@@ -121,34 +132,52 @@ class Warehouse:
     def register_views(self, prefix: str = "") -> None:
         """A temporary view per event table over the committed loads, for SQL."""
         for name, df in self.tables().items():
-            if df is not None:
-                df.createOrReplaceTempView(f"{prefix}{name}")
+            df.createOrReplaceTempView(f"{prefix}{name}")
 
     def row_counts(self) -> DataFrame:
         """Rows per event table over committed loads."""
-        loads = self.committed_loads()
         out = None
-        for name in TABLE_NAMES:
-            t = self.read(name, loads)
-            if t is None:
-                t = self.spark.range(0)
-            n = t.agg(F.count(F.lit(1)).alias("row_count"))
-            n = n.select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in self.tables().items():
+            n = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
             out = n if out is None else out.unionByName(n)
         return out
 
+    def additions(self) -> DataFrame:
+        """Rows and keys that each load after the first state added to each table."""
+        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path(COMMITS)).where("load_id > 0")
+        out = None
+        for name in TABLE_NAMES:
+            key = F.col(_TABLE_KEYS[name]) if name in _TABLE_KEYS else F.lit(None).cast("long")
+            added = self.read_attempts(name).groupBy("attempt").agg(
+                F.count(F.lit(1)).alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key")
+            )
+            rows = commits.join(added, "attempt", "left").select(
+                F.col("load_id").alias("load_no"),
+                "load_month",
+                F.lit(name).alias("table_name"),
+                F.coalesce("n", F.lit(0)).alias("rows_added"),
+                "first_key",
+                "last_key",
+            )
+            out = rows if out is None else out.unionByName(rows)
+        return out
 
-def _first_versions(features: DataFrame, order: DataFrame) -> DataFrame:
-    """Per id, its row from the earliest batch (greatest ``updated`` within it)."""
-    rows = features.join(order, "doc_id").select(
+
+def load_rows(features: DataFrame) -> DataFrame:
+    """The flat fields that a load stores, of all feature rows that have an id."""
+    return features.where(F.col("id").isNotNull()).select(
         "id",
         "doc_id",
-        "batch_no",
         *[F.col(path).alias(name) for name, path in _LOAD_FIELDS.items()],
         F.get(F.col("geometry.coordinates"), 0).alias("longitude"),
         F.get(F.col("geometry.coordinates"), 1).alias("latitude"),
         F.get(F.col("geometry.coordinates"), 2).alias("depth"),
     )
+
+
+def _first_versions(rows: DataFrame, order: DataFrame) -> DataFrame:
+    """Per id, its row from the earliest batch (greatest ``updated`` within it)."""
+    rows = rows.join(broadcast_if_small(order.select("doc_id", "batch_no")), "doc_id")
     payload_cols = [c for c in rows.columns if c != "id"]
     key = F.struct(
         F.col("batch_no"),
@@ -160,123 +189,80 @@ def _first_versions(features: DataFrame, order: DataFrame) -> DataFrame:
     return picked.select("id", *[F.col(f"_v.{c}").alias(c) for c in payload_cols])
 
 
-def _new_members(
-    stored: DataFrame | None, tokens: DataFrame, value: str, key: str
-) -> DataFrame:
+def _new_members(stored: DataFrame, tokens: DataFrame, value: str, key: str) -> DataFrame:
     """New dimension members with keys after the stored maximum."""
     first = tokens.groupBy(value).agg(F.min("pid").alias("_first_pid"))
-    if stored is None:
-        start = 0
-        new = first
-    else:
-        start = int(stored.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
-        known = broadcast_if_small(stored.select(value).distinct())
-        new = first.join(known, value, "left_anti")
-    keyed = assign_dense_keys(
-        new, [F.asc("_first_pid"), F.asc(value)], key, start=start
-    )
-    return keyed.select(key, value)
+    new = first.join(stored.select(value), value, "left_anti")
+    order = [F.asc("_first_pid"), F.asc(value)]
+    return assign_dense_keys(new, order, key, start=max_key(stored, key)).select(key, value)
 
 
 def load_batches(
-    wh: Warehouse,
-    features: DataFrame,
-    order: DataFrame,
-    load_id: int,
-    seed_sources: DataFrame,
-    seed_types: DataFrame,
+    wh: Warehouse, rows: DataFrame, order: DataFrame, load_id: int, month: dt.date | None = None
 ) -> bool:
-    """Load the documents of ``features`` in the batch order ``order`` (doc_id, batch_no).
+    """Load the documents of ``rows`` in the batch order ``order`` (doc_id, batch_no).
 
-    Returns False when ``load_id`` is already committed (a replay), True after
-    loading. ``seed_*`` are the dimension members stored before the first load.
+    ``rows`` are those of ``load_rows``; the tables of ``wh`` must exist. Keys,
+    ids and members are read back from them. Returns False when ``load_id`` is
+    already committed (a replay), True after loading.
     """
-    spark = wh.spark
-    checkpoint_root(spark)
     loads = wh.committed_loads()
     if load_id in loads:
         return False
-
-    done_docs = wh.read(DOCUMENTS_INDEX, loads)
-    if done_docs is not None:
-        order = order.join(broadcast_if_small(done_docs.select("doc_id")), "doc_id", "left_anti")
+    order = order.join(wh.read(DOCUMENTS_INDEX, loads).select("doc_id"), "doc_id", "left_anti")
     stored_events = wh.read(EVENTS_INDEX, loads)
-    if loads:
-        stored_sources = wh.read("sources", loads)
-        stored_types = wh.read("types", loads)
-        seed = None
-    else:
-        stored_sources = seed_sources.select("sid", "sources")
-        stored_types = seed_types.select("tid", "types")
-        seed = (stored_sources, stored_types)
-
-    events = _first_versions(features.where(F.col("id").isNotNull()), order)
-    if stored_events is not None:
-        events = events.join(stored_events.select("id"), "id", "left_anti")
-    start = 0
-    if stored_events is not None:
-        start = int(stored_events.agg(F.coalesce(F.max("pid"), F.lit(0))).first()[0])
+    stored_sources, stored_types = wh.read("sources", loads), wh.read("types", loads)
+
+    events = _first_versions(rows, order).join(stored_events.select("id"), "id", "left_anti")
     keyed = assign_dense_keys(
-        events, [F.asc("batch_no"), F.asc_nulls_last("time_ms"), F.asc("id")], "pid", start
+        events,
+        [F.asc("batch_no"), F.asc_nulls_last("time_ms"), F.asc("id")],
+        "pid",
+        start=max_key(stored_events, "pid"),
     ).withColumns(
         {"time": epoch_ms_to_timestamp("time_ms"), "updated": epoch_ms_to_timestamp("updated_ms")}
     )
 
-    s_tokens = source_tokens(keyed.select("pid", "ids", "sources"))
-    t_tokens = type_tokens(keyed.select("pid", "types"))
-    new_sources = _new_members(stored_sources, s_tokens.select("pid", "sources"), "sources", "sid")
+    s_tokens, t_tokens = source_tokens(keyed, "batch_no"), type_tokens(keyed)
+    new_sources = _new_members(stored_sources, s_tokens, "sources", "sid")
     new_types = _new_members(stored_types, t_tokens, "types", "tid")
-    all_sources = stored_sources.unionByName(new_sources)
-    all_types = stored_types.unionByName(new_types)
-
+    all_sources, all_types = stored_sources.unionByName(new_sources), stored_types.unionByName(new_types)
     s_lookup = broadcast_if_small(all_sources.groupBy("sources").agg(F.min("sid").alias("sid")))
     t_lookup = broadcast_if_small(all_types.groupBy("types").agg(F.min("tid").alias("tid")))
 
-    pairs = (
-        s_tokens.join(keyed.select("pid", "batch_no"), "pid")
-        .select("batch_no", "sources", "id_str")
-        .distinct()
+    pairs = s_tokens.select("batch_no", "sources", "id_str").distinct()
+    ids = stored_events.select("id", "pid", F.lit(-1).cast("long").alias("batch_no")).unionByName(
+        keyed.select("id", "pid", "batch_no")
     )
-    index_now = keyed.select("id", "pid", "batch_no")
-    index_all = index_now
-    if stored_events is not None:
-        index_all = stored_events.select("id", "pid", F.lit(-1).cast("long").alias("batch_no")).unionByName(
-            index_now
-        )
-    index_all = index_all.select(
-        F.col("id").alias("id_str"), F.col("pid").alias("_pid"), F.col("batch_no").alias("_b")
+    ids = ids.select(F.col("id").alias("id_str"), "pid", F.col("batch_no").alias("loaded_in"))
+    known_by_then = (pairs["id_str"] == ids["id_str"]) & (ids["loaded_in"] <= pairs["batch_no"])
+    resolved = pairs.join(ids, known_by_then, "left").select("sources", "pid")
+    wh.append(
+        {
+            "properties": properties_table(keyed),
+            "geometry": geometry_table(keyed),
+            "sources": new_sources,
+            "sources_properties": resolved.join(s_lookup, "sources", "left").select("sid", "pid"),
+            "types": new_types,
+            "types_properties": t_tokens.join(t_lookup, "types", "left").select("tid", "pid"),
+            "related_events": related_events_table(keyed),
+            EVENTS_INDEX: keyed.select("id", "pid", "doc_id"),
+            DOCUMENTS_INDEX: order.select("doc_id", "batch_no"),
+        },
+        load_id,
+        month,
     )
-    resolved = pairs.join(
-        index_all,
-        (pairs["id_str"] == index_all["id_str"]) & (index_all["_b"] <= pairs["batch_no"]),
-        "left",
-    ).select(pairs["sources"], F.col("_pid").alias("pid"))
-    sources_properties = resolved.join(s_lookup, "sources", "left").select("sid", "pid")
-    types_properties = t_tokens.join(t_lookup, "types", "left").select("tid", "pid")
-
-    new_s = new_sources if seed is None else seed[0].unionByName(new_sources)
-    new_t = new_types if seed is None else seed[1].unionByName(new_types)
-    wh.write("properties", properties_table(keyed), load_id)
-    wh.write("geometry", geometry_table(keyed), load_id)
-    wh.write("sources", new_s, load_id)
-    wh.write("sources_properties", sources_properties, load_id)
-    wh.write("types", new_t, load_id)
-    wh.write("types_properties", types_properties, load_id)
-    wh.write("related_events", related_events_table(keyed), load_id)
-    wh.write(EVENTS_INDEX, keyed.select("id", "pid", "doc_id"), load_id)
-    wh.write(DOCUMENTS_INDEX, order.select("doc_id", "batch_no"), load_id)
-    wh.commit(load_id, wh.read(DOCUMENTS_INDEX, [load_id]).count())
     return True
 
 
 def window_order(features: DataFrame, log: DataFrame) -> DataFrame:
-    """Batch number of every document: by window start (null last), then doc_id."""
+    """``doc_id, batch_no, load_month``: documents by window start (null last), then doc_id."""
     starts = log.groupBy("doc_id").agg(F.min("window_start").alias("window_start"))
     docs = features.select("doc_id").distinct().join(starts, "doc_id", "left")
     numbered = assign_dense_keys(
         docs, [F.asc_nulls_last("window_start"), F.asc("doc_id")], "batch_no"
     )
-    return numbered.select("doc_id", "batch_no")
+    return numbered.select("doc_id", "batch_no", month_start("window_start").alias("load_month"))
 
 
 def load_event_warehouse(
@@ -287,39 +273,98 @@ def load_event_warehouse(
     types: DataFrame,
     root: str,
     load_id: int = 1,
-) -> DataFrame:
-    """Load every fetched document into the warehouse at ``root``; table sizes."""
+) -> Warehouse:
+    """Load every fetched document at once into the warehouse at ``root``."""
     wh = Warehouse(spark, root)
-    load_batches(wh, features, window_order(features, log), load_id, sources, types)
-    return wh.row_counts()
+    wh.create(sources, types)
+    load_batches(wh, load_rows(features), window_order(features, log), load_id)
+    return wh
 
 
-def run_warehouse_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the warehouse, then check keys and references of its seven tables."""
-    from eventlake.plans.integrity import warehouse_violations
+def load_month_by_month(
+    spark: SparkSession,
+    features: DataFrame,
+    log: DataFrame,
+    sources: DataFrame,
+    types: DataFrame,
+    root: str,
+) -> DataFrame:
+    """Load all documents not loaded yet, one load per calendar month; what each load added.
 
-    root = os.path.join(run_folder(spark, "warehouse_integrity"), "warehouse")
-    load_event_warehouse(
-        spark,
-        quake_features(spark, tables_dir),
-        fetch_log(spark, tables_dir),
-        known_sources(spark, tables_dir),
-        known_types(spark, tables_dir),
-        root,
+    A month is that of a document's window start; documents without one come
+    last. Every load knows only what the tables hold. The rows are dealt out by
+    month once, so that a load reads its own month and nothing else. A repeated
+    call finds nothing to load, and one after a stop goes on with the month
+    that was not committed.
+    """
+    wh = Warehouse(spark, root)
+    wh.create(sources, types)
+    done = wh.read(DOCUMENTS_INDEX).select("doc_id")
+    order = window_order(features, log).join(done, "doc_id", "left_anti")
+    months = [r["load_month"] for r in order.select("load_month").distinct().collect()]
+    if months:
+        by_month = run_folder(spark, "features_by_month")
+        rows = load_rows(features).join(broadcast_if_small(order.drop("batch_no")), "doc_id")
+        rows.write.partitionBy("load_month").parquet(by_month)
+        rows = spark.read.schema(rows.schema).parquet(by_month)
+        next_load = max(wh.committed_loads()) + 1
+        for n, month in enumerate(sorted(months, key=lambda m: (m is None, m)), next_load):
+            this_month = F.col("load_month").eqNullSafe(F.lit(month).cast("date"))
+            load_batches(wh, rows.where(this_month).drop("load_month"), order.where(this_month), n, month)
+    return wh.additions()
+
+
+def assess_events(wh: Warehouse) -> DataFrame:
+    """The biggest events with their location, and each magnitude bin's peak hours.
+
+    Both answers come from the stored tables. The greatest magnitude is found
+    first and then joined, so that ties never gather in one task.
+    """
+    tables = wh.tables()
+    events = tables["properties"]
+    top = events.agg(F.max(valid_magnitude("mag")).alias("mag"))
+    biggest = join_event_geometry(events.join(F.broadcast(top), "mag"), tables["geometry"])
+    binned = events.select(magnitude_bin("mag").alias("mag_bin"), hour_of_day("time").alias("event_hour"))
+    hours = rank_within_bin(count_by_bin_hour(binned.where(F.col("mag_bin").isNotNull()))).where("rk = 1")
+    answers = biggest.select(
+        F.lit("biggest_event").alias("question"), "id", "mag", "place", "time", "longitude", "latitude", "depth"
+    ).unionByName(
+        hours.select(F.lit("peak_hour").alias("question"), "mag_bin", "event_hour", "event_times"),
+        allowMissingColumns=True,
+    )
+    return answers.select(
+        "question", "mag_bin", "event_hour", "event_times",
+        "id", "mag", "place", "time", "longitude", "latitude", "depth",
     )
-    return warehouse_violations(Warehouse(spark, root).tables())
+
+
+def _feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    readers = (quake_features, fetch_log, known_sources, known_types)
+    return tuple(read(spark, tables_dir) for read in readers)
 
 
 def run_load_event_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = os.path.join(run_folder(spark, "event_warehouse"), "warehouse")
-    return load_event_warehouse(
-        spark,
-        quake_features(spark, tables_dir),
-        fetch_log(spark, tables_dir),
-        known_sources(spark, tables_dir),
-        known_types(spark, tables_dir),
-        root,
-    )
+    root = run_folder(spark, "event_warehouse")
+    return load_event_warehouse(spark, *_feed(spark, tables_dir), root).row_counts()
+
+
+def run_load_month_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "monthly_warehouse")
+    return load_month_by_month(spark, *_feed(spark, tables_dir), root)
+
+
+def run_assess_event_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse, then answer the two questions from its tables."""
+    root = run_folder(spark, "assessed_warehouse")
+    return assess_events(load_event_warehouse(spark, *_feed(spark, tables_dir), root))
+
+
+def run_warehouse_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the warehouse, then check keys and references of its seven tables."""
+    from eventlake.plans.integrity import warehouse_violations
+
+    root = run_folder(spark, "warehouse_integrity")
+    return warehouse_violations(load_event_warehouse(spark, *_feed(spark, tables_dir), root).tables())
 
 
 # --- reference SQL (DuckDB dialect), compared with the job in tests -----------
@@ -349,3 +394,21 @@ UNION ALL SELECT 'types', (SELECT count(*) FROM known_types)
 UNION ALL SELECT 'types_properties', (SELECT CAST(coalesce(sum(len(tt)), 0) AS BIGINT) FROM ev)
 UNION ALL SELECT 'related_events', (SELECT CAST(coalesce(sum(len(ti)), 0) AS BIGINT) FROM ev)
 """
+
+ASSESS_EVENT_WAREHOUSE_SQL = """
+WITH starts AS (SELECT doc_id, min(window_start) AS ws FROM fetch_log GROUP BY doc_id),
+ev AS (SELECT q.id, q.properties.mag AS mag, q.properties.place AS place,
+              epoch_ms(q.properties.time) AS time, q.geometry.coordinates AS c
+       FROM quake_features q LEFT JOIN starts USING (doc_id) WHERE q.id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY q.id ORDER BY ws NULLS LAST, doc_id) = 1),
+hours AS (SELECT CASE WHEN mag >= 6 THEN '>6'
+                      ELSE concat(CAST(floor(mag) AS INTEGER), '-', CAST(floor(mag) AS INTEGER) + 1) END AS mag_bin,
+                 CAST(hour(time) AS INTEGER) AS event_hour, count(*) AS event_times
+          FROM ev WHERE mag >= 0 AND NOT isnan(mag) GROUP BY ALL)
+SELECT 'biggest_event' AS question, NULL AS mag_bin, NULL AS event_hour, NULL AS event_times,
+       id, mag, place, time, c[1] AS longitude, c[2] AS latitude, c[3] AS depth
+FROM ev WHERE mag = (SELECT max(mag) FROM ev WHERE NOT isnan(mag))
+UNION ALL
+SELECT 'peak_hour', mag_bin, event_hour, event_times, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM hours QUALIFY rank() OVER (PARTITION BY mag_bin ORDER BY event_times DESC) = 1
+"""

@@ -20,6 +20,7 @@ import os
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -49,34 +50,36 @@ def http_fetch(window: dict, attempt: int, timeout_seconds: float = 60.0) -> tup
 
 
 def _fetcher(fetch: Fetch, max_attempts: int, base_wait_seconds: float, sleep):
+    names = [c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")]
+
+    def attempts(w: dict) -> Iterator[dict]:
+        first = int(w.get("attempt") or 1)
+        for attempt in range(first, first + max_attempts):
+            requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            status, body, error = fetch(w, attempt)
+            ok = status == 200 and body is not None
+            yield {
+                "doc_id": w["doc_id"],
+                "window_start": w["window_start"],
+                "window_end": w["window_end"],
+                "attempt": attempt,
+                "requested_at": requested,
+                "status": status,
+                "error": None if ok else (error or "no body"),
+                "response_bytes": len(body.encode("utf-8")) if body else None,
+                "request_url": w["request_url"],
+                "body": body if ok else None,
+            }
+            if ok:
+                return
+            if attempt < first + max_attempts - 1:
+                sleep(base_wait_seconds * attempt)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for windows in batches:
-            out = []
             for w in windows.to_dict("records"):
-                for attempt in range(1, max_attempts + 1):
-                    requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                    status, body, error = fetch(w, attempt)
-                    ok = status == 200 and body is not None
-                    out.append(
-                        {
-                            "doc_id": w["doc_id"],
-                            "window_start": w["window_start"],
-                            "window_end": w["window_end"],
-                            "attempt": attempt,
-                            "requested_at": requested,
-                            "status": status,
-                            "error": None if ok else (error or "no body"),
-                            "response_bytes": len(body.encode("utf-8")) if body else None,
-                            "request_url": w["request_url"],
-                            "body": body if ok else None,
-                        }
-                    )
-                    if ok:
-                        break
-                    if attempt < max_attempts:
-                        sleep(base_wait_seconds * attempt)
-            frame = pd.DataFrame(out, columns=[c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")])
-            yield frame.astype({"attempt": "int32"})
+                # One window at a time, so that one answer is in memory.
+                yield pd.DataFrame(list(attempts(w)), columns=names).astype({"attempt": "int32"})
 
     return run
 
@@ -93,17 +96,17 @@ def fetch_windows(
 
     ``windows`` has ``doc_id, window_start, window_end, request_url`` and may
     carry more columns for ``fetch``. A window is retried until it answers
-    200 or ``max_attempts`` is reached.
+    200 or was tried ``max_attempts`` times; a column ``attempt`` gives the number
+    of its first try, so planned retries go on counting.
     """
     n = partitions or windows.sparkSession.sparkContext.defaultParallelism
     spread = windows.repartition(n, "doc_id")
     return spread.mapInPandas(_fetcher(fetch, max_attempts, base_wait_seconds, sleep), ATTEMPT_SCHEMA)
 
 
-def land_fetched(attempts_path: str, landing_path: str, spark) -> DataFrame:
-    """Landed documents (``doc_id, landed_at, path, body``) from stored attempts."""
-    attempts = spark.read.parquet(attempts_path)
-    landed = attempts.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
+def landed_documents(attempts: DataFrame) -> DataFrame:
+    """``doc_id, landed_at, path, body`` of every answer among the attempts."""
+    return attempts.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
         "doc_id",
         F.col("requested_at").alias("landed_at"),
         F.concat(
@@ -115,19 +118,24 @@ def land_fetched(attempts_path: str, landing_path: str, spark) -> DataFrame:
         ).alias("path"),
         "body",
     )
-    landed.write.mode("append").parquet(landing_path)
-    return spark.read.parquet(landing_path)
 
 
 def fetch_and_land(
     windows: DataFrame, root: str, fetch: Fetch = http_fetch, **options
 ) -> DataFrame:
-    """Fetch every window once, store the attempt log, land the answers.
+    """Fetch every window that has not landed yet, store the attempts, land the answers.
 
-    The attempts are written before landing, so no window is requested twice
-    when the landing step is retried. Returns the landed documents.
+    The attempts of this run are stored before landing, so no window is
+    requested twice when the landing step is retried, and only they are landed.
+    Returns all landed documents.
     """
     spark = windows.sparkSession
-    attempts_path = os.path.join(root, "attempts")
-    fetch_windows(windows, fetch, **options).write.mode("append").parquet(attempts_path)
-    return land_fetched(attempts_path, os.path.join(root, "raw_documents"), spark)
+    landing = os.path.join(root, "raw_documents")
+    schema = "doc_id long, landed_at timestamp_ntz, path string, body string"
+    spark.createDataFrame([], schema).write.mode("append").parquet(landing)
+    landed = spark.read.schema(schema).parquet(landing)
+    pending = windows.join(landed.select("doc_id"), "doc_id", "left_anti")
+    run = os.path.join(root, "attempts", f"run={uuid.uuid4().hex}")
+    fetch_windows(pending, fetch, **options).write.parquet(run)
+    landed_documents(spark.read.schema(ATTEMPT_SCHEMA).parquet(run)).write.mode("append").parquet(landing)
+    return spark.read.schema(schema).parquet(landing)

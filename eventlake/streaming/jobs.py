@@ -30,7 +30,7 @@ from eventlake.operators.versions import (
     state_view,
 )
 from eventlake.plans.quality import window_starts
-from eventlake.plans.warehouse import DOCUMENTS_INDEX, EVENTS_INDEX, Warehouse, load_batches
+from eventlake.plans.warehouse import DOCUMENTS_INDEX, EVENTS_INDEX, Warehouse, load_batches, load_rows
 from eventlake.schema import FEATURE_ROW_SCHEMA, RAW_DOCUMENT_SCHEMA
 from eventlake.session import checkpoint_root, run_folder
 from eventlake.sources.geojson import first_landings, parse_documents
@@ -237,13 +237,12 @@ def stream_landed_documents(
     """
     checkpoint_root(spark)
     wh = Warehouse(spark, os.path.join(root, "warehouse"))
+    wh.create(sources, types)
     quarantine = os.path.join(root, "quarantine")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        docs = first_landings(batch)
-        loaded = wh.read(DOCUMENTS_INDEX)
-        if loaded is not None:
-            docs = docs.join(loaded.select("doc_id"), "doc_id", "left_anti")
+        loaded = wh.read(DOCUMENTS_INDEX).select("doc_id")
+        docs = first_landings(batch).join(loaded, "doc_id", "left_anti")
         features, bad = parse_documents(docs)
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
         order = assign_dense_keys(
@@ -251,17 +250,11 @@ def stream_landed_documents(
             [F.asc("landed_at"), F.asc("doc_id")],
             "batch_no",
         ).select("doc_id", "batch_no")
-        load_batches(wh, features, order, batch_id + 1, sources, types)
+        load_batches(wh, load_rows(features), order, batch_id + 1)
 
     _run(documents, load, os.path.join(root, "checkpoint"), "landed_documents")
-    props = wh.read("properties")
-    index = wh.read(EVENTS_INDEX)
-    if props is None:
-        return spark.createDataFrame(
-            [], "id string, doc_id long, mag double, time timestamp_ntz, "
-            "updated timestamp_ntz, pid long"
-        )
-    return props.join(index.select("pid", "doc_id"), "pid").select(
+    index = wh.read(EVENTS_INDEX).select("pid", "doc_id")
+    return wh.read("properties").join(index, "pid").select(
         "id", "doc_id", "mag", "time", "updated", "pid"
     )
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from eventlake.sources.feed import fetch_windows
+from eventlake.plans.fetching import plan_feed_requests
+from eventlake.sources.feed import fetch_and_land, fetch_windows
 
 
 def test_retries_until_success_with_growing_waits(spark):
@@ -50,3 +51,37 @@ def test_back_off_is_linear():
     out = list(run(iter([frame])))
     assert waits == [30.0, 60.0, 90.0]
     assert len(out[0]) == 4
+
+
+def test_planned_requests_are_fetched_and_landed_once(spark, tmp_path):
+    day = dt.datetime
+    log = spark.createDataFrame(
+        [
+            (5, day(2020, 1, 1), day(2020, 2, 1), 1, day(2020, 5, 1), 200),
+            (6, day(2020, 2, 1), day(2020, 3, 1), 2, day(2020, 5, 1), 503),
+        ],
+        "doc_id long, window_start timestamp_ntz, window_end timestamp_ntz, attempt int,"
+        " requested_at timestamp_ntz, status int",
+    )
+    planned = plan_feed_requests(spark, log, dt.date(2020, 1, 1), dt.date(2020, 3, 15))
+    rows = {r.doc_id: r for r in planned.collect()}
+    assert sorted(rows) == [6, 7]
+    assert rows[6].attempt == 3 and rows[6].not_before == day(2020, 5, 1, 0, 1)
+    assert rows[7].window_end == day(2020, 3, 15) and rows[7].not_before is None
+    assert rows[7].request_url.endswith("starttime=1583020800000&endtime=1584230400000")
+
+    # Made-up answers for the test: the first run reaches only one window.
+    def fails_for_7(window, attempt):
+        return (200, "{}", None) if window["doc_id"] == 6 else (503, None, "busy")
+
+    def answers(window, attempt):
+        return 200, "{}", None
+
+    options = {"max_attempts": 2, "base_wait_seconds": 0.01}
+    first = fetch_and_land(planned, str(tmp_path), fails_for_7, **options)
+    assert [r.doc_id for r in first.collect()] == [6]
+    for _ in range(2):
+        again = fetch_and_land(planned, str(tmp_path), answers, **options)
+        assert sorted(r.doc_id for r in again.collect()) == [6, 7]
+    attempts = spark.read.parquet(str(tmp_path / "attempts"))
+    assert sorted((r.doc_id, r.attempt) for r in attempts.collect()) == [(6, 3), (7, 1), (7, 1), (7, 2)]

@@ -12,6 +12,7 @@ from eventlake.plans import (
     magnitude,
     networks,
     quality,
+    sequences,
     tables,
     versions,
     warehouse,
@@ -52,6 +53,10 @@ CASES = {
     "review_status_by_network": (catalog.run_review_status_by_network, catalog.REVIEW_STATUS_BY_NETWORK_SQL),
     "alert_tsunami_summary": (catalog.run_alert_tsunami_summary, catalog.ALERT_TSUNAMI_SUMMARY_SQL),
     "felt_report_leaders": (catalog.run_felt_report_leaders, catalog.FELT_REPORT_LEADERS_SQL),
+    "aftershock_sequences": (sequences.run_aftershock_sequences, sequences.AFTERSHOCK_SEQUENCES_SQL),
+    "assess_event_warehouse": (warehouse.run_assess_event_warehouse, warehouse.ASSESS_EVENT_WAREHOUSE_SQL),
+    "plan_feed_requests": (fetching.run_plan_feed_requests, fetching.PLAN_FEED_REQUESTS_SQL),
+    "depth_by_region": (catalog.run_depth_by_region, catalog.DEPTH_BY_REGION_SQL),
     "region_event_counts": (catalog.run_region_event_counts, catalog.REGION_EVENT_COUNTS_SQL),
     "regional_burst_days": (catalog.run_regional_burst_days, catalog.REGIONAL_BURST_DAYS_SQL),
     "grid_cell_event_counts": (catalog.run_grid_cell_event_counts, catalog.GRID_CELL_EVENT_COUNTS_SQL),
