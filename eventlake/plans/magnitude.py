@@ -40,13 +40,11 @@ def biggest_event(features: DataFrame) -> DataFrame:
 def biggest_events_with_ties(features: DataFrame) -> DataFrame:
     """Every current event whose magnitude equals the greatest magnitude.
 
-    ``rank() == 1`` over the whole set is planned with a partial window-group
-    limit in every task, so only each task's tied leaders reach the final
-    single-task window, and the events are computed once.
+    The greatest magnitude is one row, which is joined back to the events, so
+    tied events stay where they are however many there are.
     """
     ev = _with_valid_mag(current_events(features, _LOCATED))
-    top = F.rank().over(Window.orderBy(F.desc("mag")))
-    return ev.withColumn("_rk", top).where(F.col("_rk") == 1).select(*_LOCATED_OUT)
+    return ev.join(F.broadcast(ev.agg(F.max("mag").alias("mag"))), "mag").select(*_LOCATED_OUT)
 
 
 def top_k_events_by_magnitude(features: DataFrame, k: int = 10) -> DataFrame:

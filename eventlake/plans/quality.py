@@ -213,19 +213,22 @@ def split_malformed_features(features: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def unmatched_related_ids(features: DataFrame) -> DataFrame:
-    """Alias ids that name no event anywhere in the feed, with how many events list each."""
-    ev = current_events(features, ["ids"])
+    """Alias ids that name no event anywhere in the feed, with how many events list each.
+
+    Listings are counted before the join, so an alias that very many events
+    list meets the known ids as one row. It is an outer join because Spark would
+    move an anti join below the counts.
+    """
+    related = F.explode(F.array_distinct(split_wrapped_list("ids"))).alias("related_id")
     listed = (
-        ev.select("id", F.explode(split_wrapped_list("ids")).alias("related_id"))
+        current_events(features, ["ids"])
+        .select("id", related)
         .where(F.col("related_id") != F.col("id"))
-        .distinct()
-    )
-    known = features.select(F.col("id").alias("related_id")).distinct()
-    return (
-        listed.join(known, "related_id", "left_anti")
         .groupBy("related_id")
         .agg(F.count(F.lit(1)).alias("listed_by"))
     )
+    known = features.select(F.col("id").alias("related_id")).distinct().withColumn("known", F.lit(True))
+    return listed.join(known, "related_id", "left").where(F.col("known").isNull()).drop("known")
 
 
 def new_dimension_members(

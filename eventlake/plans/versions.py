@@ -7,32 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators.current import CURRENT_EVENTS_SQL
-from eventlake.operators.versions import (
-    empty_state,
-    merge_versions,
-    reduce_versions,
-    state_view,
-)
+from eventlake.operators.versions import STATE_SCHEMA, reduce_versions, state_view
 from eventlake.session import run_folder
 from eventlake.sources.tables import quake_features
 
 
-def apply_versions(state: DataFrame, features: DataFrame) -> DataFrame:
-    """The state after applying a set of feature rows."""
-    return merge_versions(state, reduce_versions(features))
-
-
 def write_state(state: DataFrame, path: str) -> DataFrame:
-    """Store a state hash-partitioned by id, so later merges co-locate by key."""
-    n = int(state.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    state.repartition(n, "id").write.parquet(path)
-    return state.sparkSession.read.parquet(path)
+    """Store a state and read it back."""
+    state.write.parquet(path)
+    return state.sparkSession.read.schema(STATE_SCHEMA).parquet(path)
 
 
 def latest_event_versions(spark: SparkSession, features: DataFrame, path: str) -> DataFrame:
     """Merge all feature versions into a current-state table stored at ``path``."""
-    state = write_state(apply_versions(empty_state(spark), features), path)
-    return state_view(state)
+    return state_view(write_state(reduce_versions(features), path))
 
 
 def run_latest_event_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ filters and projections reach the scan, and results ignore the session zone."""
 
 from __future__ import annotations
 
-from eventlake.plans import calendar, magnitude
+from eventlake.plans import calendar, magnitude, quality
 from tests.conftest import data_dir
 
 
@@ -18,6 +18,15 @@ def test_peak_hour_plan_is_jvm_only_and_partitioned(spark):
     assert "SinglePartition" not in plan
 
 
+def test_ties_and_hot_aliases_stay_spread(spark):
+    d = data_dir("sf0.001")
+    ties = _plan(magnitude.run_biggest_events_with_ties(spark, d))
+    assert "Window" not in ties and "BroadcastExchange" in ties
+    # The join comes last, above the counts of the aliases.
+    plan = _plan(quality.run_unmatched_related_ids(spark, d))
+    assert plan.index("LeftOuter") < plan.index("count(1)") < plan.index("Generate")
+
+
 def test_scan_reads_only_needed_leaves(spark):
     d = data_dir("sf0.001")
     df = calendar.run_events_in_window(spark, d)
