@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from eventlake.llm.corpus import documents, whole_text
 from eventlake.llm.token_counts import CACHED_WORDS, SPACE_MARK, default_model_path, pre_tokens
 
 BYTE_PENALTY = 10.0  # log score of a byte piece below that of the rarest piece
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200  # texts whose pieces a task holds at a time
 WORDS_AT_ONCE = 30_000
 _MARK = SPACE_MARK.encode()
 
@@ -202,11 +203,7 @@ class TextEncoder:
     def __init__(self, model: PieceModel) -> None:
         self.model, self.known = model, {}
 
-    def __call__(self, texts: pd.Series) -> list[np.ndarray]:
-        runs = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
-        return [ids for run in runs for ids in self._encode(run)]
-
-    def _encode(self, texts: pd.Series) -> list[np.ndarray]:
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         parts = [pre_tokens(t) for t in texts]
@@ -218,19 +215,6 @@ class TextEncoder:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), "<i4") for p in parts]
 
 
-def encode_pieces(text: Column, docs: DataFrame, model: PieceModel) -> Column:
-    """Piece ids of each text as an array; none for an empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(shared.value)
-        for texts in batches:
-            yield pd.Series(encoder(texts), dtype=object)
-
-    return encoded(text)
-
-
 def decode_pieces(ids: Column, docs: DataFrame, model: PieceModel) -> Column:
     """The text of each array of piece ids."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -249,15 +233,29 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     unless the text itself holds the space marker, which decodes as a space.
     Null and empty texts have no pieces. Other columns are ignored.
     """
-    model = PieceModel.load(model_path or default_model_path())
-    text = whole_text()
-    encoded = docs.select("doc_id", text.alias("text"), encode_pieces(text, docs, model).alias("piece_ids"))
-    return encoded.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (decode_pieces(F.col("piece_ids"), docs, model) == F.col("text")).alias("restored"),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path or default_model_path()))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        encoder = TextEncoder(model)
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                texts = part.column("text").to_pylist()
+                rows = encoder(texts)
+                sizes = np.array([len(ids) for ids in rows], np.int64)
+                offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+                columns = {
+                    "doc_id": part.column("doc_id"),
+                    "piece_ids": pa.ListArray.from_arrays(offsets, np.concatenate(rows)),
+                    "n_pieces": pa.array(sizes),
+                    "restored": pa.array([model.decode(ids) == text for ids, text in zip(rows, texts)]),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    named = docs.select("doc_id", whole_text().alias("text"))
+    id_type = named.schema["doc_id"].dataType.simpleString()
+    return named.mapInArrow(encoded, f"doc_id {id_type}, piece_ids array<int>, n_pieces long, restored boolean")
 
 
 def run_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

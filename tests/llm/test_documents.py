@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.llm import credentials, decontaminate, fingerprints, lines, personal, pieces, quality, simhash, token_counts
 from eventlake.llm.tagger import Tagger
@@ -63,6 +64,15 @@ def test_pieces_follow_the_best_path_and_decode():
     assert model.decode(ids) == "ab bé"
 
 
+def test_stored_pieces_decode_to_their_texts(odd):
+    model = pieces.PieceModel.load(token_counts.default_model_path())
+    encoded = pieces.encode_documents(odd)
+    decoded = encoded.select(pieces.decode_pieces(F.col("piece_ids"), encoded, model).alias("text"))
+    want = sorted((r["text"] or "").replace("▁", " ") for r in odd.collect())
+    assert sorted(r["text"] for r in decoded.collect()) == want
+    assert encoded.where("n_pieces = size(piece_ids)").count() == odd.count()
+
+
 def test_simhash_groups_equal_brute_force(spark):
     texts = [made_up_text(i % 40) + (" extra" if i % 3 else "") for i in range(120)] + [None, "", "one two"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
