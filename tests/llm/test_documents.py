@@ -110,7 +110,40 @@ def test_repeated_lines_keep_their_first_place(spark):
     out = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {r["doc_id"]: r["text"] for r in out.collect()}
     assert got[1] == rows[0][1] and got[2] == other and got[4] is None
-    assert got[3] in ("---", f"{near}\n---")  # by chance a changed word may flip more bits than allowed
+    assert got[3] == "---"
+
+
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_repeats_equal_brute_force(spark):
+    rng = random.Random(4)
+    texts = []
+    for i in range(60):  # made-up lines, each with edited copies of more and less than the allowed share
+        words = made_up_text(i, rng.randrange(3, 45)).split()
+        texts.append(words)
+        for share in (0.1, 0.19, 0.25):
+            copy = list(words)
+            for _ in range(max(1, int(len(words) * share))):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randrange(2)] = rng.choice([[], ["new"], [rng.choice(WORDS)]])
+                copy = copy or ["none"]
+            texts.append(copy)
+    group = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if word_edits(a, b) <= max(len(a), len(b)) * (1 - lines.MIN_SIMILARITY) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = {r["doc_id"] for r in lines.drop_repeated_lines(docs).where("text != ''").collect()}
+    assert kept == set(group)
 
 
 def test_leaks_are_found_with_other_values(spark):
