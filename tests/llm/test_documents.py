@@ -113,6 +113,13 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert got[3] == "---"
 
 
+def test_repeated_rows_lose_the_same_lines(spark):
+    rows = [(0, "X"), (1, "X\nY"), (1, "X\nY"), (None, "Z\nX\nV"), (None, "Z\nX\nV")]
+    out = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    # Rows without an id come first.
+    assert sorted(r["text"] for r in out.collect()) == ["", "Y", "Y", "Z\nX\nV", "Z\nX\nV"]
+
+
 def word_edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
