@@ -129,6 +129,15 @@ def word_edits(a: list[str], b: list[str]) -> int:
     return row[-1]
 
 
+@pytest.mark.parametrize("n", [5, 10, 20])
+def test_a_fifth_of_the_words_may_differ(spark, n):
+    words = made_up_text(n, n).split()
+    changed = [f"new{i}" if i % 5 == 2 else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(changed))]
+    out = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: rows[0][1], 2: ""}
+
+
 def test_near_repeats_equal_brute_force(spark):
     rng = random.Random(4)
     texts = []
@@ -145,7 +154,7 @@ def test_near_repeats_equal_brute_force(spark):
     group = list(range(len(texts)))
     for i, a in enumerate(texts):
         for j, b in enumerate(texts[:i]):
-            if word_edits(a, b) <= max(len(a), len(b)) * (1 - lines.MIN_SIMILARITY) and group[i] != group[j]:
+            if 5 * word_edits(a, b) <= max(len(a), len(b)) and group[i] != group[j]:
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
