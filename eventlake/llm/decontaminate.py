@@ -2,7 +2,9 @@
 
 Texts are reduced to templates: numbers, names (capitalised words within a
 sentence) and units become typed placeholders, the rest lower-case words without
-punctuation. Word for word, a template stays aligned with its text.
+punctuation. Word for word, a template stays aligned with its text. What counts as
+a name depends on capitals, so all texts are also compared in lower case, without
+names: a passage copied in capitals is then found as well.
 
 Hashes of all windows of ``WINDOW`` template words are joined: a question's
 windows, which are few, with those of every document. Windows on the same
@@ -57,14 +59,20 @@ def window_hashes(words: Column) -> Column:
     return F.when(F.size(words) >= WINDOW, F.get(one, F.lit(0))).otherwise(F.array().cast("array<bigint>"))
 
 
+def in_both_cases(texts: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """``key, lowered`` and the text: as written (``lowered`` 0) and in lower case (1)."""
+    whole = whole_text(text)
+    return texts.select(key, F.posexplode(F.array(whole, F.lower(whole))).alias("lowered", text))
+
+
 def question_windows(questions: DataFrame) -> DataFrame:
-    """``item_id, item_pos, hash, windows``: the telling windows of each question."""
-    words = questions.select("item_id", template_words(whole_text()).alias("w"))
-    placed = words.select("item_id", "w", F.posexplode(window_hashes(F.col("w"))).alias("item_pos", "hash"))
+    """``item_id, lowered, item_pos, hash, windows``: the telling windows of each question."""
+    words = in_both_cases(questions, "item_id").select("item_id", "lowered", template_words(F.col("text")).alias("w"))
+    placed = words.select("item_id", "lowered", "w", F.posexplode(window_hashes(F.col("w"))).alias("item_pos", "hash"))
     plain = F.size(F.filter(F.slice("w", F.col("item_pos") + 1, WINDOW), lambda w: ~w.startswith("#") & (w != "")))
-    telling = placed.where(plain >= MIN_PLAIN_WORDS).select("item_id", "item_pos", "hash")
-    totals = telling.groupBy("item_id").agg(F.countDistinct("item_pos").alias("windows"))
-    return telling.join(totals, "item_id")
+    telling = placed.where(plain >= MIN_PLAIN_WORDS).select("item_id", "lowered", "item_pos", "hash")
+    totals = telling.groupBy("item_id", "lowered").agg(F.countDistinct("item_pos").alias("windows"))
+    return telling.join(totals, ["item_id", "lowered"])
 
 
 def consistent(question: Column, document: Column, template: Column) -> Column:
@@ -85,12 +93,12 @@ def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     have no leaks. Repeated rows count once; other columns are ignored.
     """
     asked = stored(question_windows(questions.where("item_id is not null").dropDuplicates(["item_id"])), "question-windows")
-    named = docs.where("doc_id is not null").select("doc_id", whole_text().alias("text"))
-    words = named.select("doc_id", template_words(F.col("text")).alias("w"))
-    windows = words.select("doc_id", F.posexplode(window_hashes(F.col("w"))).alias("doc_pos", "hash"))
-    hits = windows.join(broadcast_if_small(asked), "hash")
+    named = in_both_cases(docs.where("doc_id is not null"), "doc_id")
+    words = named.select("doc_id", "lowered", template_words(F.col("text")).alias("w"))
+    windows = words.select("doc_id", "lowered", F.posexplode(window_hashes(F.col("w"))).alias("doc_pos", "hash"))
+    hits = windows.join(broadcast_if_small(asked), ["hash", "lowered"])
     matches = stored(
-        hits.groupBy("doc_id", "item_id", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
+        hits.groupBy("doc_id", "item_id", "lowered", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
             F.countDistinct("item_pos").alias("matched"),
             F.min("item_pos").alias("low"),
             F.max("item_pos").alias("high"),
@@ -98,12 +106,13 @@ def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
         ),
         "question-matches",
     )
-    texts = named.join(broadcast_if_small(matches.select("doc_id").distinct()), "doc_id", "left_semi")
-    asked_texts = questions.select("item_id", whole_text().alias("question")).dropDuplicates(["item_id"])
+    texts = named.join(broadcast_if_small(matches.select("doc_id", "lowered").distinct()), ["doc_id", "lowered"], "left_semi")
+    asked_once = questions.select("item_id", F.col("text").alias("question")).dropDuplicates(["item_id"])
+    asked_texts = in_both_cases(asked_once, "item_id", "question")
     length = F.col("high") - F.col("low") + WINDOW
     part = lambda words, start: F.slice(words, start + 1, length)
     checked = (
-        matches.join(texts, "doc_id").join(asked_texts, "item_id")
+        matches.join(texts, ["doc_id", "lowered"]).join(asked_texts, ["item_id", "lowered"])
         .where(
             consistent(
                 part(plain_words(F.col("question")), F.col("low")),
@@ -111,13 +120,15 @@ def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
                 part(template_words(F.col("question")), F.col("low")),
             )
         )
-        .groupBy("doc_id", "item_id", "shift")
+        .groupBy("doc_id", "item_id", "lowered", "shift")
         .agg(F.max("matched").alias("matched"), F.max("windows").alias("windows"))
     )
-    found = checked.groupBy("doc_id", "item_id").agg(
+    found = checked.groupBy("doc_id", "item_id", "lowered").agg(
         F.sum("matched").alias("matched_windows"), F.max("windows").alias("windows")
     )
-    return found.where(F.col("matched_windows") >= F.least(F.lit(MIN_WINDOWS), "windows"))
+    leaks = found.where(F.col("matched_windows") >= F.least(F.lit(MIN_WINDOWS), "windows"))
+    best = leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("matched_windows", "windows")).alias("best"))
+    return best.select("doc_id", "item_id", "best.*")
 
 
 def drop_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:

@@ -174,6 +174,14 @@ def test_leaks_are_found_with_other_values(spark):
     assert decontaminate.drop_leaks(docs, asked).count() == 3
 
 
+def test_leaks_are_found_in_capitals(spark):
+    # A made-up question with commas, after which a word in capitals looks like a name.
+    question = "if a boat, a raft, a barge and 3 km of rope, all wet, cross the river, which one, if any, will sink first"
+    docs = spark.createDataFrame([(1, f"Before. {question.upper()}"), (2, made_up_text(3))], "doc_id long, text string")
+    asked = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, asked).collect()] == [(1, 7)]
+
+
 def test_credentials_link_their_parts():
     # Invented credentials; none of them is real.
     secret = "q8ZtR3vLw0PxY7kNs2BdF5hJ"
