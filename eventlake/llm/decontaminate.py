@@ -85,20 +85,20 @@ def consistent(question: Column, document: Column, template: Column) -> Column:
     return F.size(pairs) == F.size(values)
 
 
-def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
-    """``doc_id, item_id, matched_windows, windows`` for each question found in a document.
+def document_key() -> Column:
+    """A document's id or, if it has none, the hash of its text."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("#"), F.hex(F.xxhash64(whole_text()))))
 
-    ``questions`` has ``item_id`` and ``text``. Questions too short for one
-    telling window can't be found. Documents without an id, null and empty texts
-    have no leaks. Repeated rows count once; other columns are ignored.
-    """
+
+def leaks_by_key(docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """``doc_key, item_id, matched_windows, windows`` for each question found in a document."""
     asked = stored(question_windows(questions.where("item_id is not null").dropDuplicates(["item_id"])), "question-windows")
-    named = in_both_cases(docs.where("doc_id is not null"), "doc_id")
-    words = named.select("doc_id", "lowered", template_words(F.col("text")).alias("w"))
-    windows = words.select("doc_id", "lowered", F.posexplode(window_hashes(F.col("w"))).alias("doc_pos", "hash"))
+    named = in_both_cases(docs.select(document_key().alias("doc_key"), "text"), "doc_key")
+    words = named.select("doc_key", "lowered", template_words(F.col("text")).alias("w"))
+    windows = words.select("doc_key", "lowered", F.posexplode(window_hashes(F.col("w"))).alias("doc_pos", "hash"))
     hits = windows.join(broadcast_if_small(asked), ["hash", "lowered"])
     matches = stored(
-        hits.groupBy("doc_id", "item_id", "lowered", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
+        hits.groupBy("doc_key", "item_id", "lowered", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
             F.countDistinct("item_pos").alias("matched"),
             F.min("item_pos").alias("low"),
             F.max("item_pos").alias("high"),
@@ -106,13 +106,13 @@ def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
         ),
         "question-matches",
     )
-    texts = named.join(broadcast_if_small(matches.select("doc_id", "lowered").distinct()), ["doc_id", "lowered"], "left_semi")
+    texts = named.join(broadcast_if_small(matches.select("doc_key", "lowered").distinct()), ["doc_key", "lowered"], "left_semi")
     asked_once = questions.select("item_id", F.col("text").alias("question")).dropDuplicates(["item_id"])
     asked_texts = in_both_cases(asked_once, "item_id", "question")
     length = F.col("high") - F.col("low") + WINDOW
     part = lambda words, start: F.slice(words, start + 1, length)
     checked = (
-        matches.join(texts, ["doc_id", "lowered"]).join(asked_texts, ["item_id", "lowered"])
+        matches.join(texts, ["doc_key", "lowered"]).join(asked_texts, ["item_id", "lowered"])
         .where(
             consistent(
                 part(plain_words(F.col("question")), F.col("low")),
@@ -120,21 +120,35 @@ def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
                 part(template_words(F.col("question")), F.col("low")),
             )
         )
-        .groupBy("doc_id", "item_id", "lowered", "shift")
+        .groupBy("doc_key", "item_id", "lowered", "shift")
         .agg(F.max("matched").alias("matched"), F.max("windows").alias("windows"))
     )
-    found = checked.groupBy("doc_id", "item_id", "lowered").agg(
+    found = checked.groupBy("doc_key", "item_id", "lowered").agg(
         F.sum("matched").alias("matched_windows"), F.max("windows").alias("windows")
     )
     leaks = found.where(F.col("matched_windows") >= F.least(F.lit(MIN_WINDOWS), "windows"))
-    best = leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("matched_windows", "windows")).alias("best"))
-    return best.select("doc_id", "item_id", "best.*")
+    best = leaks.groupBy("doc_key", "item_id").agg(F.max(F.struct("matched_windows", "windows")).alias("best"))
+    return best.select("doc_key", "item_id", "best.*")
+
+
+def find_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
+    """``doc_id, item_id, matched_windows, windows`` for each question found in a document.
+
+    ``questions`` has ``item_id`` and ``text``. Questions too short for one
+    telling window can't be found. Null and empty texts have no leaks. Repeated
+    rows count once, and so do documents without an id that have the same text;
+    their ``doc_id`` is null. Other columns are ignored.
+    """
+    id_type = docs.schema["doc_id"].dataType
+    doc_id = F.when(~F.col("doc_key").startswith("#"), F.col("doc_key")).cast(id_type)
+    return leaks_by_key(docs, questions).select(doc_id.alias("doc_id"), "item_id", "matched_windows", "windows")
 
 
 def drop_leaks(docs: DataFrame, questions: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark question."""
-    leaks = stored(find_leaks(docs, questions).select("doc_id").distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaks), "doc_id", "left_anti")
+    leaks = stored(leaks_by_key(docs, questions).select(F.col("doc_key").alias("_doc_key")).distinct(), "leaks")
+    keyed = docs.withColumn("_doc_key", document_key())
+    return keyed.join(broadcast_if_small(leaks), "_doc_key", "left_anti").select(*docs.columns)
 
 
 def run_find_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

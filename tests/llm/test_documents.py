@@ -182,6 +182,15 @@ def test_leaks_are_found_in_capitals(spark):
     assert [(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, asked).collect()] == [(1, 7)]
 
 
+def test_leaks_are_found_without_an_id(spark):
+    question = made_up_text(8, 30)
+    rows = [(None, f"Before. {question}"), (None, made_up_text(3)), (1, made_up_text(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame([(7, question)], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, asked).collect()] == [(None, 7)]
+    assert {r["text"] for r in decontaminate.drop_leaks(docs, asked).collect()} == {rows[1][1], rows[2][1]}
+
+
 def test_credentials_link_their_parts():
     # Invented credentials; none of them is real.
     secret = "q8ZtR3vLw0PxY7kNs2BdF5hJ"
