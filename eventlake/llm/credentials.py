@@ -39,7 +39,7 @@ IDENTIFIER = re.compile(
     r"\b(?:access_?key_?id|client_?id|account_?id|user_?name|login)\b[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+_.@-]{4,})",
     re.IGNORECASE | re.ASCII,
 )
-BARE_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,128}={0,2}(?![A-Za-z0-9+/_=-])")
+BARE_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[A-Za-z0-9.-]+(?::[0-9]+)?", re.ASCII)
 
 BASE_KINDS = ("assign", "access", "hex")

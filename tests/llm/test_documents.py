@@ -197,6 +197,8 @@ def test_credentials_link_their_parts():
     assert credentials.scan(f"see {secret} here")[-1] == ""
     both = f"client_id: app-7731 then {secret} at https://api.example.com"
     assert [s.split(":")[0] for s in credentials.scan(both)[-1].split(",")] == ["identifier", "secret", "endpoint"]
+    long = f"client_id: app-7731 then {secret * 9}"  # as long as a session token
+    assert [s.split(":")[0] for s in credentials.scan(long)[-1].split(",")] == ["identifier", "secret"]
     assert credentials.scan("token = 'abcdefgh' password: short")[:3] == (1, 0, 0)
 
 
