@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.session import run_folder
 from eventlake.sources.tables import read_table
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -24,8 +25,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     It cuts the lineage, survives lost executors, and later readers fetch only
-    the columns they need.
+    the columns they need. The shuffle files of the write are freed at its end.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, job), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
