@@ -9,16 +9,18 @@ External Memory", 2013), as far as it is needed here:
    string by hash. Equal windows pick equal anchors, and neighbouring windows mostly share
    one, so there are about as many anchors as the text has words / 3.
 2. *Discard.* A suffix whose anchor no other document holds has no partner. Only the others
-   go on, each with its context: the bytes of the windows that picked this anchor.
-3. *Sort and induce.* The suffixes at the anchors are sorted. The order of those one byte
-   further left follows from the byte there and the order so far, and so do the common
-   prefix lengths between neighbours. Where a length reaches ``PASSAGE``, windows are equal.
+   go on, each with its context: the bytes of the windows that picked this anchor. Equal
+   contexts have equal names (hashes); all but the first document's are repeats.
+3. *Sort and induce.* What is left to compare are different contexts of one anchor, each of
+   them once. The suffixes at the anchors are sorted. The order of those one byte further
+   left follows from the byte there and the order so far, and so do the common prefix
+   lengths between neighbours. Where a length reaches ``PASSAGE``, windows are equal.
 4. *Recurse.* An anchor with too many contexts for one task is replaced by longer strings
    around it, each for half of its windows, and they take the same way again.
 
-Spark's shuffle holds the queue of suffixes between the steps, on disk where it has to.
-Equal contexts are merged, by their first document, before they are shuffled, so a passage
-in a third of all documents is sorted once. No suffix array of the whole corpus is stored.
+Spark's shuffle holds the queue of suffixes between the steps, on disk where it has to. A
+passage in a third of all documents is sorted once. No suffix array of the whole corpus is
+stored.
 """
 
 from __future__ import annotations
@@ -39,8 +41,8 @@ CROWD = 50_000  # contexts that one task sorts at once
 _SLICE = 1 << 18
 _LAST = (1 << 63) - 1
 
-_ROW = "doc long, digest long"
-_ANCHORS = f"{_ROW}, core long, start long, windows int, at int"
+_PLACE = ("core", "name", "start", "windows", "at")
+_ANCHORS = "doc long, digest long, core long, name long, start int, windows int, at int"
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -63,13 +65,13 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``core, start, windows, at`` of each anchor of the texts that end at ``ends`` in ``data``.
+    """``core, name, start, windows, at`` of each anchor of the texts that end at ``ends`` in ``data``.
 
-    ``core`` is the hash of the anchor, ``start`` the first of the ``windows`` windows that
-    picked it, and ``at`` how far behind ``start`` the anchor begins.
+    ``core`` is the hash of the anchor, ``name`` that of its context, ``start`` the first of
+    the ``windows`` windows that picked it, and ``at`` how far behind ``start`` it begins.
     """
     if len(data) < PASSAGE:
-        return (np.zeros(0, dtype=np.int64),) * 4
+        return (np.zeros(0, dtype=np.int64),) * 5
     hashes, low = _hashes(data, ANCHOR), np.uint64(0xFFFFFFFF)
     placed = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)  # the leftmost of equal ones
     picked = (_sliding_min(placed, PASSAGE - ANCHOR + 1) & low).astype(np.int64)
@@ -77,8 +79,13 @@ def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     window = np.flatnonzero(np.arange(PASSAGE, PASSAGE + len(picked)) <= end)
     picked = picked[window]
     first = np.flatnonzero(np.diff(picked, prepend=-1))
-    start, anchor = window[first], picked[first]
-    return hashes[anchor].view(np.int64), start, np.diff(first, append=len(picked)), anchor - start
+    start, anchor, windows = window[first], picked[first], np.diff(first, append=len(picked))
+    size, name = windows + PASSAGE - 1, windows.astype(np.uint64)
+    pieces = -(-2 * PASSAGE // ANCHOR)
+    for i in range(pieces + 1):  # overlapping strings that cover the context
+        name = (name ^ hashes[start + (size - ANCHOR) * i // pieces]) * np.uint64(0x9E3779B97F4A7C15)
+        name ^= name >> np.uint64(29)
+    return hashes[anchor].view(np.int64), name.view(np.int64), start, windows, anchor - start
 
 
 def _text_slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -103,14 +110,12 @@ def _anchors(texts: DataFrame) -> DataFrame:
             for first, last in _text_slices(ends):
                 begin = ends[first - 1] if first else 0
                 inside = ends[first:last] - begin
-                core, start, windows, at = find_anchors(data[begin : ends[last - 1]], inside)
+                core, name, start, windows, at = find_anchors(data[begin : ends[last - 1]], inside)
                 owner = np.searchsorted(inside, start, side="right")
                 start = start - np.concatenate(([0], inside))[owner]
                 row = batch.select(["doc", "digest"]).take(pa.array(first + owner))
-                values = (core, start, windows.astype(np.int32), at.astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [*row.columns, *map(pa.array, values)], ["doc", "digest", "core", "start", "windows", "at"]
-                )
+                values = (core, name, *(v.astype(np.int32) for v in (start, windows, at)))
+                yield pa.RecordBatch.from_arrays([*row.columns, *map(pa.array, values)], ["doc", "digest", *_PLACE])
 
     return texts.mapInArrow(scan, _ANCHORS)
 
@@ -166,38 +171,48 @@ def earlier_windows(contexts: list[bytes], at: np.ndarray, doc: np.ndarray) -> n
     return found
 
 
-def _with_earlier(firsts: DataFrame) -> DataFrame:
-    """``firsts`` (``core, context, at, doc, last``) with ``earlier``, the bits of ``earlier_windows``."""
-    shards = firsts.count() // CROWD + 1
+def _with_context(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` with ``context``, cut from their texts."""
+    kept = [c for c in places.columns if c not in ("doc", "digest")]
+    by_text = places.groupBy("doc", "digest").agg(F.collect_list(F.struct(*kept)).alias("places"))
+    rows = texts.join(by_text, ["doc", "digest"]).select("doc", "digest", "text", F.explode("places").alias("p"))
+    context = F.substring("text", F.col("p.start") + 1, F.col("p.windows") + PASSAGE - 1)
+    return rows.select("doc", "digest", "p.*", context.alias("context"))
+
+
+def _earlier(contexts: DataFrame, shards: int) -> DataFrame:
+    """``core, name, earlier`` of contexts of which an earlier document holds a part."""
 
     def sort(shard: pa.Table) -> pa.Table:
         at, doc = shard.column("at").to_numpy(), shard.column("doc").to_numpy()
         found = earlier_windows(shard.column("context").to_pylist(), at.astype(np.int64), doc)
-        return shard.select(["context", "doc", "last"]).append_column("earlier", pa.array(found))
+        return shard.select(["core", "name"]).append_column("earlier", pa.array(found))
 
-    sharded = firsts.withColumn("shard", F.pmod(F.xxhash64("core"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInArrow(sort, "context binary, doc long, last long, earlier long")
+    shard = F.pmod(F.xxhash64("core"), F.lit(shards))
+    rows = contexts.select("core", "name", "at", "doc", "context", shard.alias("shard"))
+    return rows.groupBy("shard").applyInArrow(sort, "core long, name long, earlier long").where("earlier <> 0")
 
 
 def _halves(rows: DataFrame) -> DataFrame:
-    """Each context cut in two, by how far its windows begin before the anchor.
+    """Each place cut in two, by how far its windows begin before the anchor.
 
     The windows of a half, ``low`` to ``high`` bytes before the anchor, have a longer
     string in common, which becomes its ``core``.
     """
-    nearest = F.col("at") + PASSAGE - F.octet_length("context")
+    nearest = F.col("at") - F.col("windows") + 1
     middle = F.floor((F.col("low") + F.col("high") + 1) / 2).cast("int")
 
     def half(low: Column, high: Column) -> Column:
         at, last = F.least("at", high), F.greatest(nearest, low)
-        begin = F.col("at") - at
+        begin, windows = F.col("at") - at, at - last + 1
         piece = F.struct(
+            F.xxhash64(low, F.substring("context", F.col("at") - low + 1, low - high + PASSAGE)).alias("core"),
+            F.xxhash64(F.substring("context", begin + 1, windows + PASSAGE - 1)).alias("name"),
+            (F.col("start") + begin).alias("start"),
+            windows.alias("windows"),
+            at.alias("at"),
             low.alias("low"),
             high.alias("high"),
-            at.alias("at"),
-            (F.col("start") + begin).alias("start"),
-            F.substring("context", begin + 1, at - last + PASSAGE).alias("context"),
-            F.xxhash64(low, F.substring("context", F.col("at") - low + 1, low - high + PASSAGE)).alias("core"),
         )
         return F.when(at >= last, piece)
 
@@ -205,56 +220,49 @@ def _halves(rows: DataFrame) -> DataFrame:
     return rows.select("doc", "digest", F.explode(pieces).alias("piece")).select("doc", "digest", "piece.*")
 
 
-def _contexts(texts: DataFrame) -> DataFrame:
-    """The contexts of all anchors that another document holds too."""
-    by_core = _anchors(texts).groupBy("core").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
-    shared = stored(by_core.where("a < b").select("core"), "shared-anchors")
-    places = _anchors(texts).join(shared.hint("shuffle_hash"), "core")
-    by_text = places.groupBy("doc", "digest").agg(F.collect_list(F.struct("core", "start", "windows", "at")).alias("p"))
-    rows = texts.join(stored(by_text, "anchor-places"), ["doc", "digest"])
-    context = F.substring("text", (F.col("p.start") + 1).cast("int"), F.col("p.windows") + PASSAGE - 1)
-    return rows.select("doc", "digest", "text", F.explode("p").alias("p")).select(
-        "doc", "digest", "p.core", "p.start", "p.at", context.alias("context"),
-        F.lit(0).alias("low"), F.lit(PASSAGE - ANCHOR).alias("high"),
-    )
-
-
 def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc, digest, start, earlier``: where windows begin that an earlier document holds.
 
     Bit i of ``earlier`` stands for the window at ``start`` + i.
     """
-    rows, found = stored(_contexts(texts).distinct(), "contexts"), []
+    by_core = _anchors(texts).groupBy("core").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+    shared = stored(by_core.where("a < b").select("core"), "shared-anchors")
+    places = stored(_anchors(texts).join(shared.hint("shuffle_hash"), "core"), "anchor-places")
+    places = places.withColumns({"low": F.lit(0), "high": F.lit(PASSAGE - ANCHOR)})
+    found, key = [], ["core", "name"]
     while True:
-        firsts = stored(
-            rows.groupBy("core", "context", "at").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")), "suffixes"
-        )
-        crowded = stored(firsts.groupBy("core").count().where(F.col("count") > crowd).select("core"), "crowded")
-        sparse = firsts.join(crowded, "core", "left_anti")
-        sorted_ = _with_earlier(sparse).where("earlier <> 0 or last > doc").withColumnRenamed("doc", "first")
-        every = F.expr(f"shiftleft(1L, octet_length(context) - {PASSAGE - 1}) - 1")
-        earlier = F.when(F.col("doc") > F.col("first"), every)
-        matched = rows.join(crowded, "core", "left_anti").join(sorted_.hint("shuffle_hash"), "context")
-        matched = matched.select("doc", "digest", "start", F.coalesce(earlier, "earlier").alias("earlier"))
-        found.append(stored(matched.where("earlier <> 0"), "repeated-windows"))
+        place = F.struct("doc", "digest", "start", "windows", "at")
+        names = places.groupBy(*key).agg(F.min(place).alias("first"), F.max("doc").alias("last"))
+        names = stored(names.select(*key, "first.*", "last"), "contexts")
+        sizes = stored(names.groupBy("core").count().where("count > 1"), "contexts-per-anchor")
+        crowded = sizes.where(F.col("count") > crowd).select("core")
+        compared = names.drop("last").join(sizes.where(F.col("count") <= crowd).select("core"), "core")
+        shards = names.count() // CROWD + 1
+        earlier = stored(_earlier(_with_context(texts, compared), shards), "earlier-windows")
+        settled = names.join(crowded, "core", "left_anti").join(earlier, key, "left")
+        settled = settled.where("earlier is not null or last > doc").select(*key, F.col("doc").alias("first"), "earlier")
+        every = F.expr("shiftleft(1L, windows) - 1")
+        bits = F.when(F.col("doc") > F.col("first"), every).otherwise(F.col("earlier"))
+        matched = places.join(settled.hint("shuffle_hash"), key).select("doc", "digest", "start", bits.alias("earlier"))
+        found.append(matched.where("earlier is not null"))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        rows = stored(_halves(rows.join(crowded, "core", "left_semi")), "contexts")
+        places = stored(_halves(_with_context(texts, places.join(crowded, "core"))), "anchor-places")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the repeated windows of each text."""
+    bit = np.arange(PASSAGE - ANCHOR + 1)
     for batch in batches:
         out = []
         for text, places in zip(batch.column("text"), batch.column("places")):
             data = np.frombuffer(text.as_py(), np.uint8)
             edges = np.zeros(len(data) + 1, dtype=np.int64)
             if places.is_valid:
-                start, earlier = (places.values.field(i).to_numpy() for i in (0, 1))
-                for bit in range(PASSAGE - ANCHOR + 1):
-                    begin = start[(earlier >> bit) & 1 == 1] + bit
-                    np.add.at(edges, begin, 1)
-                    np.add.at(edges, begin + PASSAGE, -1)
+                start, earlier = (places.values.field(i).to_numpy()[:, None] for i in (0, 1))
+                begin = (start + bit)[(earlier >> bit) & 1 == 1]
+                edges += np.bincount(begin, minlength=len(edges))
+                edges -= np.bincount(begin + PASSAGE, minlength=len(edges))
             gone = np.cumsum(edges[:-1]) > 0
             spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
             out.append((len(data), int(gone.sum()), spans, data[~gone].tobytes()))
