@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+from weakref import WeakKeyDictionary
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +15,7 @@ from eventlake.sources.tables import read_table
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,4 +40,29 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote, once nothing reads them any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def sent_to_tasks(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """A function that gives ``value`` inside tasks.
+
+    It travels as bytes that hold its classes too, because a broadcast by itself names
+    classes only, and the executors have no copy of this package.
+    """
+    data, here = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def received() -> Any:
+        if not here:
+            here.append(cloudpickle.loads(data.value))
+        return here[0]
+
+    return received

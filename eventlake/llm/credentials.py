@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,8 @@ IDENTIFIER = re.compile(
 BARE_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[A-Za-z0-9.-]+(?::[0-9]+)?", re.ASCII)
 
+ADDRESS = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+", re.ASCII)
+
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "identifier", "secret", "endpoint")
 Span = tuple[int, int, int]  # start, index in KINDS, end
@@ -61,6 +64,12 @@ def looks_random(word: str) -> bool:
     return kinds == 2 and any(c.isdigit() for c in word) and len(set(word)) >= 12
 
 
+def apart_from(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch from start to end overlaps none of ``spans``."""
+    starts, ends = sorted(s for s, _ in spans), sorted(e for _, e in spans)
+    return lambda start, end: bisect_left(starts, end) == bisect_right(ends, start)
+
+
 def near(span: Span, starts: list[int], ends: list[int], scope: int) -> bool:
     """Whether any interval, given by sorted starts and ends, reaches into the scope."""
     return bisect_right(starts, span[2] + scope) > bisect_left(ends, span[0] - scope)
@@ -72,14 +81,14 @@ def linked_spans(text: str, strong: list[Span], scope: int = SCOPE_CHARS) -> lis
     endpoints = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)] if "://" in text else []
     if not (identifiers or endpoints or any(kind == 1 for _, kind, _ in strong)):
         return []  # nothing that a bare secret could belong to
-    taken = [(s, e) for s, _, e in strong]
-    ends = sorted(e for _, e in taken)
-    starts = sorted(s for s, _ in taken)
-    free = lambda s, e: bisect_left(starts, e) == bisect_right(ends, s)  # overlaps no strong span
+    free = apart_from([(s, e) for s, _, e in strong])
+    # An identifier or a web address must not be its own secret.
+    addresses = [m.span() for m in ADDRESS.finditer(text)] if "://" in text else []
+    named = apart_from([(s, e) for s, _, e in identifiers] + addresses)
     secrets = [
         (m.start(), 4, m.end())
         for m in BARE_SECRET.finditer(text)
-        if looks_random(m[0]) and free(m.start(), m.end())
+        if looks_random(m[0]) and free(*m.span()) and named(*m.span())
     ]
     part = lambda spans: (sorted(s for s, _, _ in spans), sorted(e for _, _, e in spans))
     names = part(identifiers + endpoints + [x for x in strong if x[1] == 1])

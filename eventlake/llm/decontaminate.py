@@ -99,7 +99,7 @@ def leaks_by_key(docs: DataFrame, questions: DataFrame) -> DataFrame:
     hits = windows.join(broadcast_if_small(asked), ["hash", "lowered"])
     matches = stored(
         hits.groupBy("doc_key", "item_id", "lowered", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
-            F.countDistinct("item_pos").alias("matched"),
+            F.collect_set("item_pos").alias("matched"),
             F.min("item_pos").alias("low"),
             F.max("item_pos").alias("high"),
             F.max("windows").alias("windows"),
@@ -120,11 +120,11 @@ def leaks_by_key(docs: DataFrame, questions: DataFrame) -> DataFrame:
                 part(template_words(F.col("question")), F.col("low")),
             )
         )
-        .groupBy("doc_key", "item_id", "lowered", "shift")
-        .agg(F.max("matched").alias("matched"), F.max("windows").alias("windows"))
+        .select("doc_key", "item_id", "lowered", "windows", F.explode("matched").alias("item_pos"))
     )
+    # A phrase that a document repeats is still one window of the question.
     found = checked.groupBy("doc_key", "item_id", "lowered").agg(
-        F.sum("matched").alias("matched_windows"), F.max("windows").alias("windows")
+        F.countDistinct("item_pos").alias("matched_windows"), F.max("windows").alias("windows")
     )
     leaks = found.where(F.col("matched_windows") >= F.least(F.lit(MIN_WINDOWS), "windows"))
     best = leaks.groupBy("doc_key", "item_id").agg(F.max(F.struct("matched_windows", "windows")).alias("best"))

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.corpus import documents, stored
+from eventlake.llm.corpus import discard, documents, stored
 
 PASSAGE = 50
 ANCHOR = 16
@@ -227,8 +227,9 @@ def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """
     by_core = _anchors(texts).groupBy("core").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
     shared = stored(by_core.where("a < b").select("core"), "shared-anchors")
-    places = stored(_anchors(texts).join(shared.hint("shuffle_hash"), "core"), "anchor-places")
-    places = places.withColumns({"low": F.lit(0), "high": F.lit(PASSAGE - ANCHOR)})
+    table = stored(_anchors(texts).join(shared.hint("shuffle_hash"), "core"), "anchor-places")
+    discard(shared)
+    places = table.withColumns({"low": F.lit(0), "high": F.lit(PASSAGE - ANCHOR)})
     found, key = [], ["core", "name"]
     while True:
         place = F.struct("doc", "digest", "start", "windows", "at")
@@ -244,10 +245,13 @@ def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
         every = F.expr("shiftleft(1L, windows) - 1")
         bits = F.when(F.col("doc") > F.col("first"), every).otherwise(F.col("earlier"))
         matched = places.join(settled.hint("shuffle_hash"), key).select("doc", "digest", "start", bits.alias("earlier"))
-        found.append(matched.where("earlier is not null"))
-        if crowded.isEmpty():
+        found.append(stored(matched.where("earlier is not null"), "repeated-windows"))
+        done = crowded.isEmpty()
+        rest = None if done else stored(_halves(_with_context(texts, places.join(crowded, "core"))), "anchor-places")
+        discard(table, names, sizes, earlier)
+        if done:
             return reduce(DataFrame.unionByName, found)
-        places = stored(_halves(_with_context(texts, places.join(crowded, "core"))), "anchor-places")
+        places = table = rest
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.corpus import documents, whole_text
+from eventlake.llm.corpus import documents, sent_to_tasks, whole_text
 from eventlake.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -212,11 +212,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     included, as ``kind:start:end`` in code points, by kind, then start. Null
     and empty texts have none. Columns besides ``doc_id`` and ``text`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(train_tagger(docs))
+    shared = sent_to_tasks(docs.sparkSession, train_tagger(docs))
 
     @F.pandas_udf(", ".join(f"n_{k} long" for k in KINDS) + ", base_sha256 string, spans string")
     def scanned(texts: pd.Series) -> pd.DataFrame:
-        texts, tagger, rows = texts.tolist(), shared.value, []
+        texts, tagger, rows = texts.tolist(), shared(), []
         tagged = tagged_spans(texts, tagger) if tagger else [[] for _ in texts]
         for text, more in zip(texts, tagged):
             known = pattern_spans(text)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.corpus import documents, whole_text
+from eventlake.llm.corpus import documents, sent_to_tasks, whole_text
 from eventlake.llm.token_counts import CACHED_WORDS, SPACE_MARK, default_model_path, pre_tokens
 
 BYTE_PENALTY = 10.0  # log score of a byte piece below that of the rarest piece
@@ -217,11 +217,11 @@ class TextEncoder:
 
 def decode_pieces(ids: Column, docs: DataFrame, model: PieceModel) -> Column:
     """The text of each array of piece ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = sent_to_tasks(docs.sparkSession, model)
 
     @F.pandas_udf("string")
     def decoded(rows: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.decode(np.asarray(r, dtype=np.int64)) for r in rows], dtype=object)
+        return pd.Series([shared().decode(np.asarray(r, dtype=np.int64)) for r in rows], dtype=object)
 
     return decoded(ids)
 
@@ -233,10 +233,10 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     unless the text itself holds the space marker, which decodes as a space.
     Null and empty texts have no pieces. Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path or default_model_path()))
+    shared = sent_to_tasks(docs.sparkSession, PieceModel.load(model_path or default_model_path()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = shared()
         encoder = TextEncoder(model)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.corpus import documents, whole_text
+from eventlake.llm.corpus import documents, sent_to_tasks, whole_text
 from eventlake.sources.tables import read_table
 
 MAX_LABELLED = 6000  # labelled documents that a model is fitted on
@@ -76,12 +76,16 @@ class NeighbourModel:
         return cls(weights, projection, scaled(x @ projection), labels.astype(np.float32))
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        """Similarity-weighted share of label 1 among the nearest neighbours."""
+        """Similarity-weighted share of label 1 among the nearest neighbours.
+
+        A row of zeros is near nothing and gets the share among all labels.
+        """
         cosines = scaled((rows * self.weights) @ self.projection) @ self.vectors.T
         k = min(NEIGHBOURS, cosines.shape[1])
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         votes = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-3) ** 8
-        return (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+        shares = (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
+        return np.where(rows.any(axis=1), shares, self.labels.mean())
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -119,15 +123,15 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> NeighbourModel:
 
 
 def quality_score(docs: DataFrame, model: NeighbourModel) -> Column:
-    """The score of the whole text, 0 to 1; an empty text gets the score of a zero vector."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """The score of the whole text, 0 to 1; an empty text gets the share of label 1."""
+    shared = sent_to_tasks(docs.sparkSession, model)
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         result = [np.zeros(0)]
         for at in range(0, len(texts), _ROWS_AT_ONCE):
             rows = np.stack([terms(t) for t in texts[at : at + _ROWS_AT_ONCE]])
-            result.append(shared.value.score(rows))
+            result.append(shared().score(rows))
         return pd.Series(np.clip(np.concatenate(result), 0, 1).astype(float))
 
     return scores(whole_text())

@@ -13,15 +13,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import epoch_ms
 from eventlake.operators.joins import broadcast_if_small
 from eventlake.operators.keys import max_key
+from eventlake.sources.feed import OK, RETRY_WAIT_SECONDS, request_url
 from eventlake.sources.tables import fetch_log
 
-OK = 200
-FEED_URL = "https://feed.example.invalid/query"
-RETRY_WAIT_SECONDS = 30
-
 
 def fetch_retry_summary(log: DataFrame) -> DataFrame:
     """Per window document: attempts, failures, timeouts and time to success."""
@@ -158,10 +154,7 @@ def plan_feed_requests(
         F.lit(1).alias("attempt"),
         F.lit(None).cast("timestamp_ntz").alias("not_before"),
     )
-    url = F.format_string(
-        f"{FEED_URL}?format=geojson&starttime=%d&endtime=%d", epoch_ms("window_start"), epoch_ms("window_end")
-    )
-    return retries.unionByName(first_tries).withColumn("request_url", url)
+    return retries.unionByName(first_tries).withColumn("request_url", request_url())
 
 
 def window_coverage_gaps(

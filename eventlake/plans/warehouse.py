@@ -17,48 +17,48 @@ set operations keyed on the batch number:
 * the source bridge pairs each source with the id at its position and finds
   that id's ``pid`` among the events loaded by the same or an earlier batch.
 
-Storage has no transactions, so every attempt at a load writes new folders, one
-per table, and a commit marker last. Readers see committed attempts only, a
-committed load is skipped on replay, and a load that stopped between two table
-writes is simply run again. Nothing is ever overwritten. One writer at a time.
+A load is one commit (see ``operators.commits``): it is seen as a whole or not at all, a
+committed load is skipped on replay, and one that stopped is simply run again. Its marker
+keeps the greatest keys, so the next load need not look for them. The files of
+``properties`` and ``geometry`` are laid out by event month, and a time range reads its
+months only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import epoch_ms_to_timestamp, hour_of_day, magnitude_bin, month_start, valid_magnitude
+from eventlake.operators.commits import CommittedTables
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import assign_dense_keys, max_key
+from eventlake.operators.keys import assign_dense_keys
 from eventlake.operators.normalize import (
-    geometry_table,
     join_event_geometry,
-    properties_table,
     related_events_table,
     source_tokens,
     type_tokens,
 )
 from eventlake.plans.magnitude import count_by_bin_hour, rank_within_bin
-from eventlake.schema import TABLE_NAMES, TABLE_SCHEMAS
+from eventlake.schema import GEOMETRY_TABLE_COLUMNS, PROPERTIES_TABLE_COLUMNS, TABLE_NAMES, TABLE_SCHEMAS
 from eventlake.session import run_folder
 from eventlake.sources.tables import fetch_log, known_sources, known_types, quake_features
 
 EVENTS_INDEX = "_events"
 DOCUMENTS_INDEX = "_documents"
-COMMITS = "_commits"
-_SCHEMAS = TABLE_SCHEMAS | {
+EVENT_MONTH = "event_month"
+_BY_MONTH = {"properties": EVENT_MONTH, "geometry": EVENT_MONTH}
+_SCHEMAS = {
+    name: f"{schema}, {EVENT_MONTH} date" if name in _BY_MONTH else schema for name, schema in TABLE_SCHEMAS.items()
+} | {
     EVENTS_INDEX: "id string, pid bigint, doc_id bigint",
     DOCUMENTS_INDEX: "doc_id bigint, batch_no bigint",
 }
-_COMMIT_SCHEMA = "load_id int, attempt string, load_month date"
 _TABLE_KEYS = {"properties": "pid", "geometry": "pid", "sources": "sid", "types": "tid"}
+# Tables whose greatest key a load keeps in its marker; geometry has the keys of properties.
+_OWN_KEYS = {"properties": "pid", "sources": "sid", "types": "tid"}
 
 _LOAD_FIELDS = {
     "mag": "properties.mag", "place": "properties.place", "time_ms": "properties.time",
@@ -72,23 +72,11 @@ _LOAD_FIELDS = {
 }
 
 
-class Warehouse:
+class Warehouse(CommittedTables):
     """The seven event tables plus load bookkeeping under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
-
-    def committed_loads(self) -> dict[int, str]:
-        """The finished attempt of every committed load (one small row per load)."""
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path(COMMITS)).collect()
-        except AnalysisException:
-            return {}
-        return {r["load_id"]: r["attempt"] for r in rows}
+        super().__init__(spark, root, _SCHEMAS, _OWN_KEYS, _BY_MONTH)
 
     def create(self, sources: DataFrame, types: DataFrame) -> None:
         """Create all tables, typed and empty but for the known dimension members.
@@ -102,32 +90,21 @@ class Warehouse:
         tables["types"] = types.select("tid", "types")
         self.append(tables, 0)
 
-    def append(self, tables: dict[str, DataFrame], load_id: int, month: dt.date | None = None) -> None:
-        """Write one load's rows of every table side by side, then commit them."""
-        attempt = f"load-{load_id}-{uuid.uuid4().hex}"
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(df.write.parquet, os.path.join(self.path(name), f"attempt={attempt}"))
-                for name, df in tables.items()
-            ]
-            for write in writes:
-                write.result()
-        marker = self.spark.createDataFrame([(load_id, attempt, month)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
-
-    def read_attempts(self, table: str) -> DataFrame:
-        """All rows of a table with the ``attempt`` that wrote them, committed or not."""
-        return self.spark.read.schema(f"{_SCHEMAS[table]}, attempt string").parquet(self.path(table))
-
-    def read(self, table: str, loads: dict[int, str] | None = None) -> DataFrame:
-        """A table restricted to committed loads (partition pruning on the attempt)."""
-        loads = self.committed_loads() if loads is None else loads
-        return self.read_attempts(table).where(F.col("attempt").isin(*loads.values())).drop("attempt")
+    def events_between(self, start: dt.datetime, end: dt.datetime, table: str = "properties") -> DataFrame:
+        """Stored events of ``start`` <= time < ``end``; other months' files are not read.
+
+        For ``geometry``, which holds no times, all events of the months in question.
+        """
+        bounds = [F.lit(t).cast("timestamp_ntz") for t in (start, end)]
+        rows = self.read(table).where(F.col(EVENT_MONTH).between(*map(month_start, bounds)))
+        if table == "properties":
+            rows = rows.where((F.col("time") >= bounds[0]) & (F.col("time") < bounds[1]))
+        return rows.drop(EVENT_MONTH)
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven event tables as of the committed loads."""
         loads = self.committed_loads()
-        return {name: self.read(name, loads) for name in TABLE_NAMES}
+        return {name: self.read(name, loads).drop(EVENT_MONTH) for name in TABLE_NAMES}
 
     def register_views(self, prefix: str = "") -> None:
         """A temporary view per event table over the committed loads, for SQL."""
@@ -144,14 +121,14 @@ class Warehouse:
 
     def additions(self) -> DataFrame:
         """Rows and keys that each load after the first state added to each table."""
-        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.path(COMMITS)).where("load_id > 0")
+        commits = self.markers().where("load_id > 0")
         out = None
         for name in TABLE_NAMES:
             key = F.col(_TABLE_KEYS[name]) if name in _TABLE_KEYS else F.lit(None).cast("long")
-            added = self.read_attempts(name).groupBy("attempt").agg(
+            added = self.read_attempts(name).groupBy("commit").agg(
                 F.count(F.lit(1)).alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key")
             )
-            rows = commits.join(added, "attempt", "left").select(
+            rows = commits.join(added, "commit", "left").select(
                 F.col("load_id").alias("load_no"),
                 "load_month",
                 F.lit(name).alias("table_name"),
@@ -189,27 +166,32 @@ def _first_versions(rows: DataFrame, order: DataFrame) -> DataFrame:
     return picked.select("id", *[F.col(f"_v.{c}").alias(c) for c in payload_cols])
 
 
-def _new_members(stored: DataFrame, tokens: DataFrame, value: str, key: str) -> DataFrame:
-    """New dimension members with keys after the stored maximum."""
+def _new_members(stored: DataFrame, tokens: DataFrame, value: str, key: str, start: int) -> DataFrame:
+    """New dimension members with keys after ``start``."""
     first = tokens.groupBy(value).agg(F.min("pid").alias("_first_pid"))
     new = first.join(stored.select(value), value, "left_anti")
     order = [F.asc("_first_pid"), F.asc(value)]
-    return assign_dense_keys(new, order, key, start=max_key(stored, key)).select(key, value)
+    return assign_dense_keys(new, order, key, start).select(key, value)
 
 
 def load_batches(
-    wh: Warehouse, rows: DataFrame, order: DataFrame, load_id: int, month: dt.date | None = None
+    wh: Warehouse,
+    rows: DataFrame,
+    order: DataFrame,
+    load_id: int,
+    month: dt.date | None = None,
+    label: str | None = None,
 ) -> bool:
     """Load the documents of ``rows`` in the batch order ``order`` (doc_id, batch_no).
 
-    ``rows`` are those of ``load_rows``; the tables of ``wh`` must exist. Keys,
-    ids and members are read back from them. Returns False when ``load_id`` is
-    already committed (a replay), True after loading.
+    ``rows`` are those of ``load_rows``; the tables of ``wh`` must exist. Ids and
+    members are read back from them, the last keys from the marker of the last load.
+    Returns False when ``load_id`` is already committed (a replay), True after
+    loading. ``label`` says what was loaded.
     """
     loads = wh.committed_loads()
     if load_id in loads:
         return False
-    order = order.join(wh.read(DOCUMENTS_INDEX, loads).select("doc_id"), "doc_id", "left_anti")
     stored_events = wh.read(EVENTS_INDEX, loads)
     stored_sources, stored_types = wh.read("sources", loads), wh.read("types", loads)
 
@@ -218,14 +200,14 @@ def load_batches(
         events,
         [F.asc("batch_no"), F.asc_nulls_last("time_ms"), F.asc("id")],
         "pid",
-        start=max_key(stored_events, "pid"),
+        start=wh.last_key("pid"),
     ).withColumns(
         {"time": epoch_ms_to_timestamp("time_ms"), "updated": epoch_ms_to_timestamp("updated_ms")}
     )
 
     s_tokens, t_tokens = source_tokens(keyed, "batch_no"), type_tokens(keyed)
-    new_sources = _new_members(stored_sources, s_tokens, "sources", "sid")
-    new_types = _new_members(stored_types, t_tokens, "types", "tid")
+    new_sources = _new_members(stored_sources, s_tokens, "sources", "sid", wh.last_key("sid"))
+    new_types = _new_members(stored_types, t_tokens, "types", "tid", wh.last_key("tid"))
     all_sources, all_types = stored_sources.unionByName(new_sources), stored_types.unionByName(new_types)
     s_lookup = broadcast_if_small(all_sources.groupBy("sources").agg(F.min("sid").alias("sid")))
     t_lookup = broadcast_if_small(all_types.groupBy("types").agg(F.min("tid").alias("tid")))
@@ -237,10 +219,11 @@ def load_batches(
     ids = ids.select(F.col("id").alias("id_str"), "pid", F.col("batch_no").alias("loaded_in"))
     known_by_then = (pairs["id_str"] == ids["id_str"]) & (ids["loaded_in"] <= pairs["batch_no"])
     resolved = pairs.join(ids, known_by_then, "left").select("sources", "pid")
+    event_month = month_start("time").alias(EVENT_MONTH)
     wh.append(
         {
-            "properties": properties_table(keyed),
-            "geometry": geometry_table(keyed),
+            "properties": keyed.select(*PROPERTIES_TABLE_COLUMNS, event_month),
+            "geometry": keyed.select(*GEOMETRY_TABLE_COLUMNS, event_month),
             "sources": new_sources,
             "sources_properties": resolved.join(s_lookup, "sources", "left").select("sid", "pid"),
             "types": new_types,
@@ -251,6 +234,7 @@ def load_batches(
         },
         load_id,
         month,
+        label,
     )
     return True
 

@@ -11,22 +11,31 @@ number of windows: ``repartition`` spreads them over the cluster.
 ``fetch`` is injectable: a callable ``fetch(window, attempt)`` returning
 ``(status, body, error)``, where ``window`` is a dict of the window row and a
 timed-out request returns status ``None``. ``http_fetch`` is the default.
+``replay_answers`` takes the place of the feed where its answers are on record.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import http.client
 import time
 import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.functions.columns import epoch_ms
+from eventlake.operators.commits import CommittedTables
+from eventlake.operators.keys import assign_dense_keys
+
+OK = 200
+FEED_URL = "https://feed.example.invalid/query"
+RETRY_WAIT_SECONDS = 30
+ATTEMPTS = "attempts"
+
 Fetch = Callable[[dict, int], tuple]
 
 ATTEMPT_SCHEMA = (
@@ -36,28 +45,40 @@ ATTEMPT_SCHEMA = (
 )
 
 
+def request_url(start: str = "window_start", end: str = "window_end") -> Column:
+    """The query that asks the feed for a window, from its UTC bounds."""
+    return F.format_string(f"{FEED_URL}?format=geojson&starttime=%d&endtime=%d", epoch_ms(start), epoch_ms(end))
+
+
 def http_fetch(window: dict, attempt: int, timeout_seconds: float = 60.0) -> tuple:
     """GET the window's ``request_url``: (status, body, error)."""
     try:
         with urllib.request.urlopen(window["request_url"], timeout=timeout_seconds) as r:
-            return r.status, r.read().decode("utf-8"), None
+            return r.status, r.read().decode("utf-8", "replace"), None
     except urllib.error.HTTPError as e:
         return e.code, None, str(e.reason)
     except TimeoutError:
         return None, None, "timeout"
-    except urllib.error.URLError as e:
-        return None, None, str(e.reason)
+    except (OSError, http.client.HTTPException) as e:  # no connection, or one that broke off
+        return None, None, str(getattr(e, "reason", e)) or type(e).__name__
+
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-def _fetcher(fetch: Fetch, max_attempts: int, base_wait_seconds: float, sleep):
+
+def _fetcher(fetch: Fetch, max_attempts: int, base_wait_seconds: float, sleep, now=utc_now):
     names = [c.split()[0] for c in ATTEMPT_SCHEMA.split(", ")]
 
     def attempts(w: dict) -> Iterator[dict]:
         first = int(w.get("attempt") or 1)
+        not_before = w.get("not_before")
+        if not pd.isna(not_before) and not_before > now():
+            sleep((not_before - now()).total_seconds())
         for attempt in range(first, first + max_attempts):
-            requested = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            requested = now()
             status, body, error = fetch(w, attempt)
-            ok = status == 200 and body is not None
+            ok = status == OK
             yield {
                 "doc_id": w["doc_id"],
                 "window_start": w["window_start"],
@@ -65,7 +86,7 @@ def _fetcher(fetch: Fetch, max_attempts: int, base_wait_seconds: float, sleep):
                 "attempt": attempt,
                 "requested_at": requested,
                 "status": status,
-                "error": None if ok else (error or "no body"),
+                "error": None if ok else error,
                 "response_bytes": len(body.encode("utf-8")) if body else None,
                 "request_url": w["request_url"],
                 "body": body if ok else None,
@@ -88,8 +109,9 @@ def fetch_windows(
     windows: DataFrame,
     fetch: Fetch = http_fetch,
     max_attempts: int = 5,
-    base_wait_seconds: float = 30.0,
+    base_wait_seconds: float = RETRY_WAIT_SECONDS,
     sleep=time.sleep,
+    now=utc_now,
     partitions: int | None = None,
 ) -> DataFrame:
     """One row per request attempt for every window of ``windows``.
@@ -97,16 +119,51 @@ def fetch_windows(
     ``windows`` has ``doc_id, window_start, window_end, request_url`` and may
     carry more columns for ``fetch``. A window is retried until it answers
     200 or was tried ``max_attempts`` times; a column ``attempt`` gives the number
-    of its first try, so planned retries go on counting.
+    of its first try, so planned retries go on counting, and a column ``not_before``
+    the UTC time until which the first try waits.
     """
     n = partitions or windows.sparkSession.sparkContext.defaultParallelism
     spread = windows.repartition(n, "doc_id")
-    return spread.mapInPandas(_fetcher(fetch, max_attempts, base_wait_seconds, sleep), ATTEMPT_SCHEMA)
+    return spread.mapInPandas(_fetcher(fetch, max_attempts, base_wait_seconds, sleep, now), ATTEMPT_SCHEMA)
+
+
+def replay_answers(windows: DataFrame, responses: DataFrame) -> DataFrame:
+    """The attempts that requesting ``windows`` makes if the feed answers by ``responses``.
+
+    ``responses`` has ``doc_id, response_no, response_id, status, body``. Each request for
+    a window gets its next answer, until one has status 200 or none is left; a window
+    without answers gives no row. Nobody waits: ``requested_at`` tells when each
+    request would have gone out.
+    """
+    place = F.struct("response_no", "response_id")
+    answers = responses.select("doc_id", "response_no", "response_id", "status", "body")
+    ends = answers.where(F.col("status") == OK).groupBy("doc_id").agg(F.min(place).alias("end"))
+    asked = windows.select(
+        "doc_id", "window_start", "window_end", "request_url",
+        (F.col("attempt") if "attempt" in windows.columns else F.lit(1)).alias("first"),
+    ).join(ends, "doc_id", "left")
+    sent = answers.join(asked, "doc_id").where(F.col("end").isNull() | (place <= F.col("end"))).drop("end")
+    # Numbering all requests at once keeps a window with very many of them spread.
+    sent = assign_dense_keys(sent, [F.asc("doc_id"), F.asc("response_no"), F.asc("response_id")], "n")
+    retry = F.col("n") - F.col("n_first")
+    waited = F.lit(RETRY_WAIT_SECONDS) * retry * (retry + 1) / 2
+    return sent.join(sent.groupBy("doc_id").agg(F.min("n").alias("n_first")), "doc_id").select(
+        "doc_id",
+        "window_start",
+        "window_end",
+        (F.col("first") + retry).cast("int").alias("attempt"),
+        F.timestamp_add("SECOND", waited.cast("long"), F.lit(utc_now()).cast("timestamp_ntz")).alias("requested_at"),
+        "status",
+        F.when(F.col("status").isNull(), "timeout").when(F.col("status") != OK, F.col("body")).alias("error"),
+        F.octet_length("body").cast("long").alias("response_bytes"),
+        "request_url",
+        F.when(F.col("status") == OK, F.col("body")).alias("body"),
+    )
 
 
 def landed_documents(attempts: DataFrame) -> DataFrame:
-    """``doc_id, landed_at, path, body`` of every answer among the attempts."""
-    return attempts.where((F.col("status") == 200) & F.col("body").isNotNull()).select(
+    """``doc_id, landed_at, path, body`` of every successful answer among the attempts."""
+    return attempts.where(F.col("status") == OK).select(
         "doc_id",
         F.col("requested_at").alias("landed_at"),
         F.concat(
@@ -120,22 +177,31 @@ def landed_documents(attempts: DataFrame) -> DataFrame:
     )
 
 
-def fetch_and_land(
-    windows: DataFrame, root: str, fetch: Fetch = http_fetch, **options
-) -> DataFrame:
-    """Fetch every window that has not landed yet, store the attempts, land the answers.
+def request_log(windows: DataFrame, root: str) -> CommittedTables:
+    """All requests made so far, with their answers; one commit per run."""
+    return CommittedTables(windows.sparkSession, root, {ATTEMPTS: ATTEMPT_SCHEMA})
+
+
+def request_pending(windows: DataFrame, root: str, request: Callable[[DataFrame], DataFrame]) -> int:
+    """Request the windows that have not been answered with 200 yet; the number of this run.
 
-    The attempts of this run are stored before landing, so no window is
-    requested twice when the landing step is retried, and only they are landed.
-    Returns all landed documents.
+    ``request`` turns windows into attempts. They are stored at once, answers included, so
+    no window is requested twice when a later step stops. Windows that were tried
+    before go on counting their attempts.
     """
-    spark = windows.sparkSession
-    landing = os.path.join(root, "raw_documents")
-    schema = "doc_id long, landed_at timestamp_ntz, path string, body string"
-    spark.createDataFrame([], schema).write.mode("append").parquet(landing)
-    landed = spark.read.schema(schema).parquet(landing)
-    pending = windows.join(landed.select("doc_id"), "doc_id", "left_anti")
-    run = os.path.join(root, "attempts", f"run={uuid.uuid4().hex}")
-    fetch_windows(pending, fetch, **options).write.parquet(run)
-    landed_documents(spark.read.schema(ATTEMPT_SCHEMA).parquet(run)).write.mode("append").parquet(landing)
-    return spark.read.schema(schema).parquet(landing)
+    log = request_log(windows, root)
+    tried = log.read(ATTEMPTS).groupBy("doc_id").agg(
+        F.max("attempt").alias("tries"), F.coalesce(F.bool_or(F.col("status") == OK), F.lit(False)).alias("answered")
+    )
+    first = F.col("attempt") if "attempt" in windows.columns else F.lit(1)
+    pending = windows.join(tried, "doc_id", "left").where("answered is null or not answered")
+    pending = pending.withColumn("attempt", F.coalesce(F.col("tries") + 1, first).cast("int"))
+    run = max(log.committed_loads(), default=0) + 1
+    log.append({ATTEMPTS: request(pending.drop("tries", "answered"))}, run)
+    return run
+
+
+def fetch_and_land(windows: DataFrame, root: str, fetch: Fetch = http_fetch, **options) -> DataFrame:
+    """Fetch every window that has not landed yet; all documents landed under ``root``."""
+    request_pending(windows, root, lambda pending: fetch_windows(pending, fetch, **options))
+    return landed_documents(request_log(windows, root).read(ATTEMPTS))

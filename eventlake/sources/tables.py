@@ -35,3 +35,11 @@ def known_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def known_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "known_types")
+
+
+def feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "feed_responses")
+
+
+def cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "cities")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("quake_features", "raw_documents", "fetch_log", "known_sources", "known_types")
+TABLES = ("quake_features", "raw_documents", "fetch_log", "known_sources", "known_types", "feed_responses", "cities")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -84,4 +84,57 @@ def test_planned_requests_are_fetched_and_landed_once(spark, tmp_path):
         again = fetch_and_land(planned, str(tmp_path), answers, **options)
         assert sorted(r.doc_id for r in again.collect()) == [6, 7]
     attempts = spark.read.parquet(str(tmp_path / "attempts"))
-    assert sorted((r.doc_id, r.attempt) for r in attempts.collect()) == [(6, 3), (7, 1), (7, 1), (7, 2)]
+    assert sorted((r.doc_id, r.attempt) for r in attempts.collect()) == [(6, 3), (7, 1), (7, 2), (7, 3)]
+
+
+def test_broken_connections_are_failed_attempts():
+    import http.client
+    import urllib.request
+    from unittest.mock import patch
+
+    from eventlake.sources.feed import http_fetch
+
+    broken = [http.client.RemoteDisconnected("closed"), ConnectionResetError("reset"), http.client.IncompleteRead(b"{")]
+    for error in broken:
+        with patch.object(urllib.request, "urlopen", side_effect=error):
+            status, body, text = http_fetch({"request_url": "http://feed.invalid"}, 1)
+        assert (status, body) == (None, None) and text
+
+
+def test_first_try_waits_until_it_is_due():
+    import pandas as pd
+
+    from eventlake.sources.feed import _fetcher
+
+    clock, waits = dt.datetime(2020, 5, 1), []
+    run = _fetcher(lambda w, a: (200, "{}", None), 4, 30.0, waits.append, lambda: clock)
+    due = [clock + dt.timedelta(seconds=90), clock - dt.timedelta(seconds=90), None]
+    window = {"doc_id": 1, "window_start": None, "window_end": None, "request_url": "u"}
+    for not_before in due:
+        list(run(iter([pd.DataFrame([{**window, "not_before": not_before}])])))
+    assert waits == [90.0]
+
+
+def test_data_source_asks_for_the_filtered_months_only(spark, tmp_path):
+    import json
+
+    from eventlake.sources.event_feed import event_feed
+
+    folder = str(tmp_path)
+
+    def fetch(window, attempt):  # made-up answers for the test; February succeeds at the second try
+        start = window["window_start"]
+        with open(f"{folder}/{start:%Y-%m-%d}.{attempt}", "w"):
+            pass
+        if start.month == 2 and attempt == 1:
+            return 503, None, "busy"
+        ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        features = [{"id": f"e{start.month}-{i}", "properties": {"time": ms + i * 86_400_000}} for i in range(20)]
+        return 200, json.dumps({"features": features}), None
+
+    spark.dataSource.register(event_feed(fetch, base_wait=0.01))
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    events = spark.read.format("event_feed").option("start", "2019-01-01").option("end", "2021-01-01").load()
+    rows = events.where("time >= timestamp_ntz'2020-01-15' and time < timestamp_ntz'2020-03-02'").collect()
+    assert len(rows) == 20 + 20 + 1
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["2020-01-15.1", "2020-02-01.1", "2020-02-01.2", "2020-03-01.1"]

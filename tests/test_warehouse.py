@@ -22,12 +22,12 @@ def test_monthly_loads_resume_and_equal_one_load(spark, tmp_path, monkeypatch):
     # The second load stops between two table writes.
     write_all, calls = Warehouse.append, []
 
-    def stopping(self, tables, load_id, month=None):
+    def stopping(self, tables, load_id, *about):
         calls.append(load_id)
         if load_id == 2:
-            tables["geometry"].write.parquet(f"{self.path('geometry')}/attempt=load-2-stopped")
+            tables["geometry"].write.parquet(f"{self.path('geometry')}/commit=load-2-stopped")
             raise RuntimeError("stopped")
-        write_all(self, tables, load_id, month)
+        write_all(self, tables, load_id, *about)
 
     monkeypatch.setattr(warehouse.Warehouse, "append", stopping)
     with pytest.raises(RuntimeError, match="stopped"):
