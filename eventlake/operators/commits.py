@@ -110,16 +110,17 @@ class CommittedTables:
         marker = self.spark.createDataFrame([(load_id, commit, month, label, merged, last_keys)], COMMIT_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(self.path(COMMITS))
 
-    def read_attempts(self, table: str) -> DataFrame:
-        """All rows of a table with the ``commit`` that wrote them, committed or not."""
-        return self.spark.read.schema(f"{self.schemas[table]}, commit string").parquet(self.path(table))
+    def read_commits(self, table: str, loads: Mapping[int, str]) -> DataFrame:
+        """The rows that the given commits wrote, with the ``commit`` of each; no other folder is listed."""
+        schema = f"{self.schemas[table]}, commit string"
+        if not loads:
+            return self.spark.createDataFrame([], schema)
+        folders = [os.path.join(self.path(table), f"commit={commit}") for commit in loads.values()]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
 
     def read(self, table: str, loads: Mapping[int, str] | None = None) -> DataFrame:
-        """A table restricted to committed loads (partition pruning on the commit)."""
-        loads = self.committed_loads() if loads is None else loads
-        if not loads:
-            return self.spark.createDataFrame([], self.schemas[table])
-        return self.read_attempts(table).where(F.col("commit").isin(*loads.values())).drop("commit")
+        """A table as of its commits."""
+        return self.read_commits(table, self.committed_loads() if loads is None else loads).drop("commit")
 
     def merge(self, merges: Mapping[str, Callable[[DataFrame], DataFrame]], every: int = MERGE_EVERY) -> bool:
         """Once ``every`` commits have gathered, commit the merged rows of each table.

@@ -46,8 +46,7 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def empty_state(spark) -> DataFrame:
-    return spark.createDataFrame([], STATE_SCHEMA)
+STATE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATE_SCHEMA)
 
 
 def reduce_versions(features: DataFrame) -> DataFrame:
@@ -78,10 +77,9 @@ def reduce_versions(features: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge reduced updates into a state; both have the state schema."""
-    both = state.select(*STATE_SCHEMA.names).unionByName(updates.select(*STATE_SCHEMA.names))
-    return both.groupBy("id").agg(
+def merge_versions(states: DataFrame) -> DataFrame:
+    """One state row per id from any number of them, in any order."""
+    return states.groupBy("id").agg(
         F.max_by("v", "o").alias("v"),
         F.max("o").alias("o"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"),

@@ -8,10 +8,14 @@ rule holds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.joins import broadcast_if_small
+from eventlake.plans.warehouse import Warehouse, load_event_warehouse
+from eventlake.session import run_folder
 from eventlake.sources.tables import (
     fetch_log,
     known_sources,
@@ -22,16 +26,40 @@ from eventlake.sources.tables import (
 
 OK = 200
 
+# Child table and column, parent table and key.
+REFERENCES = (
+    ("geometry", "pid", "properties", "pid"),
+    ("sources_properties", "sid", "sources", "sid"),
+    ("sources_properties", "pid", "properties", "pid"),
+    ("types_properties", "tid", "types", "tid"),
+    ("types_properties", "pid", "properties", "pid"),
+    ("related_events", "original_event_pid", "properties", "pid"),
+)
+
+
+def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values in more than one row, or null in part, found by the key columns alone."""
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) | any_null).drop("_n")
+
+
+def rows_with_keys(df: DataFrame, found: DataFrame) -> DataFrame:
+    """The whole rows of ``df`` with the key values ``found``, nulls included."""
+    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(found[k]) for k in found.columns])
+    return df.join(broadcast_if_small(found), same, "left_semi")
+
 
 def key_violations(
     df: DataFrame, table: str, keys: list[str], exact_repeats_allowed: bool = False
 ) -> DataFrame:
     """Key values that break uniqueness, with their rows and distinct rows.
 
-    Whole rows are grouped first (a partial aggregation), so distinct rows per
-    key come from counting groups, never from collecting rows. A null key
-    part always violates; its rows are reported under a null ``key_value``.
+    Repeated keys are found first, from the key columns alone; only rows that have
+    one are compared as a whole. Distinct rows per key come from counting groups,
+    never from collecting rows. A null key part always violates; its rows are
+    reported under a null ``key_value``.
     """
+    df = rows_with_keys(df, repeated_keys(df, keys))
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     any_null = F.lit(False)
     for k in keys:
@@ -129,14 +157,6 @@ def warehouse_violations(tables: dict[str, DataFrame]) -> DataFrame:
         ("properties", "pid"), ("properties", "id"), ("geometry", "pid"),
         ("sources", "sid"), ("types", "tid"),
     ]
-    refs = [
-        ("geometry", "pid", "properties", "pid"),
-        ("sources_properties", "sid", "sources", "sid"),
-        ("sources_properties", "pid", "properties", "pid"),
-        ("types_properties", "tid", "types", "tid"),
-        ("types_properties", "pid", "properties", "pid"),
-        ("related_events", "original_event_pid", "properties", "pid"),
-    ]
     out = None
     for table, col in unique:
         v = (
@@ -153,18 +173,30 @@ def warehouse_violations(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
         out = v if out is None else out.unionByName(v)
-    for child, col, parent, key in refs:
-        v = check_foreign_key(tables[child], col, tables[parent], key, child).select(
+    return out.unionByName(reference_violations(tables, tables))
+
+
+def reference_violations(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
+    """Keys in ``children`` that have no row in ``parents``, as ``warehouse_violations`` reports them."""
+    out = None
+    for child, col, parent, key in REFERENCES:
+        v = check_foreign_key(children[child], col, parents[parent], key, child).select(
             F.lit("reference").alias("check"),
             "table_name",
             "key_column",
             "key_value",
             F.col("child_rows").alias("rows"),
         )
-        out = out.unionByName(v)
+        out = v if out is None else out.unionByName(v)
     return out
 
 
+def load_violations(wh: Warehouse, load_id: int) -> DataFrame:
+    """References that the rows of one load break; no other load's rows are read as children."""
+    added = {load_id: wh.committed_loads()[load_id]}
+    return reference_violations({name: wh.read(name, added) for name in wh.tables()}, wh.tables())
+
+
 # --- runners -----------------------------------------------------------------
 
 
@@ -185,6 +217,12 @@ def run_check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_warehouse_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the event tables, then check keys and references of all seven."""
+    feed = [read(spark, tables_dir) for read in (quake_features, fetch_log, known_sources, known_types)]
+    return warehouse_violations(load_event_warehouse(spark, *feed, run_folder(spark, "warehouse_integrity")).tables())
+
+
 # --- reference SQL (DuckDB dialect), compared with the jobs in tests ----------
 
 

@@ -23,6 +23,7 @@ from eventlake.functions.columns import (
 from eventlake.operators.current import current_events
 from eventlake.operators.joins import broadcast_if_small
 from eventlake.session import run_folder
+from eventlake.plans.integrity import rows_with_keys
 from eventlake.sources.tables import fetch_log, known_sources, known_types, quake_features
 
 LIST_COLUMNS = ("ids", "sources", "types")
@@ -79,30 +80,27 @@ def document_load_summary(features: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def duplicate_feature_rows(features: DataFrame) -> DataFrame:
-    """Exact repeated rows per window document, nested fields included."""
-    whole = features.groupBy(*features.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_doc = whole.groupBy("doc_id").agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    """Exact repeated rows per window document, nested fields included.
+
+    Only rows whose id recurs in their document can be repeats, so no others are
+    compared as a whole.
+    """
+    per_id = features.groupBy("doc_id", "id").agg(F.count(F.lit(1)).alias("_n"))
+    suspects = rows_with_keys(features, per_id.where("_n > 1").select("doc_id", "id"))
+    extra = (
+        suspects.groupBy(*features.columns).agg((F.count(F.lit(1)) - 1).alias("extra"))
+        .groupBy("doc_id").agg(F.sum("extra").alias("exact_repeats"))
+        .where("exact_repeats > 0")
     )
-    ids = (
-        features.groupBy("doc_id", "id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("doc_id")
-        .agg(F.count(F.lit(1)).alias("repeated_ids"))
+    per_doc = per_id.groupBy("doc_id").agg(
+        F.sum("_n").alias("rows"), F.count(F.when((F.col("_n") > 1) & F.col("id").isNotNull(), 1)).alias("repeated_ids")
     )
-    return (
-        per_doc.withColumn("exact_repeats", F.col("rows") - F.col("distinct_rows"))
-        .where(F.col("exact_repeats") > 0)
-        .join(ids, "doc_id", "left")
-        .select(
-            "doc_id",
-            "rows",
-            "distinct_rows",
-            "exact_repeats",
-            F.coalesce("repeated_ids", F.lit(0)).alias("repeated_ids"),
-        )
+    return per_doc.join(extra, per_doc["doc_id"].eqNullSafe(extra["doc_id"])).select(
+        per_doc["doc_id"],
+        "rows",
+        (F.col("rows") - F.col("exact_repeats")).alias("distinct_rows"),
+        "exact_repeats",
+        "repeated_ids",
     )
 
 

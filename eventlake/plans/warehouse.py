@@ -122,10 +122,10 @@ class Warehouse(CommittedTables):
     def additions(self) -> DataFrame:
         """Rows and keys that each load after the first state added to each table."""
         commits = self.markers().where("load_id > 0")
-        out = None
+        loads, out = self.committed_loads(), None
         for name in TABLE_NAMES:
             key = F.col(_TABLE_KEYS[name]) if name in _TABLE_KEYS else F.lit(None).cast("long")
-            added = self.read_attempts(name).groupBy("commit").agg(
+            added = self.read_commits(name, loads).groupBy("commit").agg(
                 F.count(F.lit(1)).alias("n"), F.min(key).alias("first_key"), F.max(key).alias("last_key")
             )
             rows = commits.join(added, "commit", "left").select(
@@ -343,14 +343,6 @@ def run_assess_event_warehouse(spark: SparkSession, tables_dir: str) -> DataFram
     return assess_events(load_event_warehouse(spark, *_feed(spark, tables_dir), root))
 
 
-def run_warehouse_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the warehouse, then check keys and references of its seven tables."""
-    from eventlake.plans.integrity import warehouse_violations
-
-    root = run_folder(spark, "warehouse_integrity")
-    return warehouse_violations(load_event_warehouse(spark, *_feed(spark, tables_dir), root).tables())
-
-
 # --- reference SQL (DuckDB dialect), compared with the job in tests -----------
 
 _TOK = "list_filter(string_split({c}, ','), lambda x: x <> '')"

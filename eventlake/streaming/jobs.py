@@ -1,9 +1,10 @@
 """Continuous versions of the load and of the reports.
 
-Each job reads feature rows (or landed documents) as a stream, keeps its
-state in versioned tables written from ``foreachBatch`` (or in a file sink,
-which is exactly-once by itself), and checkpoints its progress, so a
-restart from the same checkpoint resumes where it stopped. The runners use
+Each job reads feature rows (or landed documents) as a stream and checkpoints its
+progress. A micro-batch appends what it changes to committed tables (or to a file
+sink, which is exactly-once by itself); the changes are merged when they are read, and
+now and then for good. A batch that is replayed after a restart finds its own commit
+and adds nothing. The runners use
 ``trigger(availableNow=True)``: they process everything landed so far in
 micro-batches and stop, which is how a scheduled incremental job runs.
 """
@@ -21,10 +22,11 @@ from eventlake.functions.columns import (
     magnitude_bin,
     split_wrapped_list,
 )
+from eventlake.operators.commits import MERGE_EVERY, CommittedTables
 from eventlake.operators.joins import broadcast_if_small
-from eventlake.operators.keys import assign_dense_keys
+from eventlake.operators.keys import assign_dense_keys, max_key
 from eventlake.operators.versions import (
-    empty_state,
+    STATE_DDL,
     merge_versions,
     reduce_versions,
     state_view,
@@ -41,7 +43,6 @@ from eventlake.sources.tables import (
     table_path,
 )
 from eventlake.streaming.sources import stream_parquet
-from eventlake.streaming.state import VersionedTables, sum_counts
 
 
 def _run(stream: DataFrame, batch_fn, checkpoint: str, name: str) -> None:
@@ -55,77 +56,96 @@ def _run(stream: DataFrame, batch_fn, checkpoint: str, name: str) -> None:
     query.awaitTermination()
 
 
+def sum_counts(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Fold signed counts per key; groups that fall to zero disappear."""
+    return counts.groupBy(*keys).agg(F.sum(value).alias(value)).where(F.col(value) != 0)
+
+
+def _commit_once(tables: CommittedTables, rows: dict[str, DataFrame], batch_id: int) -> None:
+    if batch_id not in {c["load_id"] for c in tables.commits()}:
+        tables.append(rows, batch_id)
+
+
 # --- current-state merge -----------------------------------------------------
 
 
-def stream_latest_versions_merge(spark: SparkSession, features: DataFrame, root: str) -> DataFrame:
-    """Upsert streamed feature rows by id into a current-state table at ``root``."""
+def stream_latest_versions_merge(
+    spark: SparkSession, features: DataFrame, root: str, merge_every: int = MERGE_EVERY
+) -> DataFrame:
+    """Upsert streamed feature rows by id into a current-state table at ``root``.
+
+    Each batch writes one row per id that it holds, and never reads the state.
+    """
     checkpoint_root(spark)
-    tables = VersionedTables(spark, os.path.join(root, "state"), ("versions",))
+    tables = CommittedTables(spark, os.path.join(root, "state"), {"versions": STATE_DDL})
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = tables.read("versions", tables.latest_version(before=batch_id))
-        base = prev if prev is not None else empty_state(spark)
-        tables.write({"versions": merge_versions(base, reduce_versions(batch))}, batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _commit_once(tables, {"versions": reduce_versions(batch)}, batch_id)
+        tables.merge({"versions": merge_versions}, merge_every)
 
-    _run(features, merge, os.path.join(root, "checkpoint"), "latest_versions_merge")
-    state = tables.latest("versions")
-    return state_view(state if state is not None else empty_state(spark))
+    _run(features, upsert, os.path.join(root, "checkpoint"), "latest_versions_merge")
+    return state_view(merge_versions(tables.read("versions")))
 
 
 # --- hourly counts per magnitude bin -----------------------------------------
 
+_PLACES = "id string, o struct<has_updated: boolean, updated_ms: bigint, doc_id: bigint>, mag_bin string, event_hour int"
+_COUNTS = "mag_bin string, event_hour int, event_times bigint"
+
+
+def _latest_places(places: DataFrame) -> DataFrame:
+    """Bin and hour of each id's latest version."""
+    latest = places.groupBy("id").agg(F.max("o").alias("o"), F.max_by(F.struct("mag_bin", "event_hour"), "o").alias("p"))
+    return latest.select("id", "o", "p.mag_bin", "p.event_hour")
 
-def _bin_hour(state: DataFrame) -> DataFrame:
-    return state.select(
-        "id",
-        "o",
-        magnitude_bin("v.mag").alias("mag_bin"),
-        hour_of_day(epoch_ms_to_timestamp("v.time_ms")).alias("event_hour"),
-    )
 
+def _added_counts(counts: DataFrame) -> DataFrame:
+    return sum_counts(counts, ["mag_bin", "event_hour"], "event_times")
 
-def stream_hourly_bin_counts(spark: SparkSession, features: DataFrame, root: str) -> DataFrame:
+
+def stream_hourly_bin_counts(
+    spark: SparkSession, features: DataFrame, root: str, merge_every: int = MERGE_EVERY
+) -> DataFrame:
     """Counts per (mag_bin, event_hour) of current events, kept as rows stream in.
 
-    Each batch merges into the per-id state, then turns every changed event
-    into a -1 for its old (bin, hour) and a +1 for its new one, and folds
-    those deltas into the counts; a revision moves its count.
+    Each batch looks up where the events that it holds were counted before, and
+    writes -1 for the old place and +1 for the new one; a revision moves its count.
     """
     checkpoint_root(spark)
-    tables = VersionedTables(spark, os.path.join(root, "state"), ("versions", "counts"))
-    empty_counts = spark.createDataFrame([], "mag_bin string, event_hour int, event_times long")
+    tables = CommittedTables(spark, os.path.join(root, "state"), {"places": _PLACES, "counts": _COUNTS})
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        v = tables.latest_version(before=batch_id)
-        prev = tables.read("versions", v)
-        prev = prev if prev is not None else empty_state(spark)
-        counts = tables.read("counts", v)
-        counts = counts if counts is not None else empty_counts
-        new = merge_versions(prev, reduce_versions(batch)).checkpoint(eager=True)
-        old_rows = _bin_hour(prev).alias("p")
-        new_rows = _bin_hour(new).alias("n")
-        changed = new_rows.join(old_rows, "id", "left").where(
-            F.col("p.o").isNull() | (F.col("p.o") != F.col("n.o"))
-        )
-        minus = changed.where(F.col("p.o").isNotNull() & F.col("p.mag_bin").isNotNull()).select(
-            F.col("p.mag_bin").alias("mag_bin"),
-            F.col("p.event_hour").alias("event_hour"),
-            F.lit(-1).cast("long").alias("event_times"),
-        )
-        plus = changed.where(F.col("n.mag_bin").isNotNull()).select(
-            F.col("n.mag_bin").alias("mag_bin"),
-            F.col("n.event_hour").alias("event_hour"),
-            F.lit(1).cast("long").alias("event_times"),
+        new = _latest_places(
+            batch.select(
+                "id",
+                F.struct(
+                    F.col("properties.updated").isNotNull().alias("has_updated"),
+                    F.col("properties.updated").alias("updated_ms"),
+                    F.col("doc_id").cast("long").alias("doc_id"),
+                ).alias("o"),
+                magnitude_bin("properties.mag").alias("mag_bin"),
+                hour_of_day(epoch_ms_to_timestamp("properties.time")).alias("event_hour"),
+            )
         )
-        folded = sum_counts(
-            counts.unionByName(minus).unionByName(plus), ["mag_bin", "event_hour"], "event_times"
+        known = tables.read("places").join(broadcast_if_small(new.select("id")), "id", "left_semi")
+        place = F.struct("mag_bin", "event_hour")
+        moves = (
+            known.withColumn("is_new", F.lit(False))
+            .unionByName(new.withColumn("is_new", F.lit(True)))
+            .groupBy("id")
+            .agg(
+                F.max_by(place, "o").alias("now"),
+                F.max_by(F.when(~F.col("is_new"), place), F.when(~F.col("is_new"), F.col("o"))).alias("before"),
+            )
         )
-        tables.write({"versions": new, "counts": folded}, batch_id)
+        one = lambda where, n: F.struct(where.alias("p"), F.lit(n).cast("long").alias("event_times"))
+        changes = moves.select(F.explode(F.array(one(F.col("now"), 1), one(F.col("before"), -1))).alias("c"))
+        counts = changes.select("c.p.mag_bin", "c.p.event_hour", "c.event_times").where("mag_bin is not null")
+        _commit_once(tables, {"places": new, "counts": _added_counts(counts)}, batch_id)
+        tables.merge({"places": _latest_places, "counts": _added_counts}, merge_every)
 
     _run(features, update, os.path.join(root, "checkpoint"), "hourly_bin_counts")
-    out = tables.latest("counts")
-    return out if out is not None else empty_counts
+    return _added_counts(tables.read("counts"))
 
 
 # --- dimension upkeep ----------------------------------------------------------
@@ -140,42 +160,28 @@ def stream_dimension_upsert(
     next key of that dimension when its batch is processed.
     """
     checkpoint_root(spark)
-    tables = VersionedTables(spark, os.path.join(root, "state"), ("members",))
-    seed = sources.select(
-        F.lit("sources").alias("dimension"),
-        F.col("sources").alias("member"),
-        F.col("sid").alias("member_key"),
-    ).unionByName(
-        types.select(
-            F.lit("types").alias("dimension"),
-            F.col("types").alias("member"),
-            F.col("tid").alias("member_key"),
-        )
-    )
+    schema = "dimension string, member string, member_key bigint"
+    tables = CommittedTables(spark, os.path.join(root, "state"), {"members": schema})
+    if not tables.committed_loads():
+        seeds = [
+            df.select(F.lit(name).alias("dimension"), F.col(name).alias("member"), F.col(key).alias("member_key"))
+            for name, df, key in (("sources", sources, "sid"), ("types", types, "tid"))
+        ]
+        tables.append({"members": seeds[0].unionByName(seeds[1])}, 0)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = tables.read("members", tables.latest_version(before=batch_id))
-        members = prev if prev is not None else seed
-        out = members
+        members, new_members = tables.read("members"), []
         for dim in ("sources", "types"):
-            tokens = batch.select(
-                F.explode(split_wrapped_list(f"properties.{dim}")).alias("member")
-            ).distinct()
+            tokens = batch.select(F.explode(split_wrapped_list(f"properties.{dim}")).alias("member")).distinct()
             stored = members.where(F.col("dimension") == dim)
-            known = broadcast_if_small(stored.select("member").distinct())
-            new = tokens.join(known, "member", "left_anti")
-            top = int(stored.agg(F.coalesce(F.max("member_key"), F.lit(0))).first()[0])
-            keyed = assign_dense_keys(
-                new, [F.asc("member")], "member_key", start=top
-            )
-            out = out.unionByName(
-                keyed.select(F.lit(dim).alias("dimension"), "member", "member_key")
-            )
-        tables.write({"members": out}, batch_id)
+            new = tokens.join(broadcast_if_small(stored.select("member").distinct()), "member", "left_anti")
+            keyed = assign_dense_keys(new, [F.asc("member")], "member_key", start=max_key(stored, "member_key"))
+            new_members.append(keyed.select(F.lit(dim).alias("dimension"), "member", "member_key"))
+        _commit_once(tables, {"members": new_members[0].unionByName(new_members[1])}, batch_id + 1)
+        tables.merge({"members": lambda rows: rows})
 
     _run(features, upsert, os.path.join(root, "checkpoint"), "dimension_upsert")
-    out = tables.latest("members")
-    return out if out is not None else seed
+    return tables.read("members")
 
 
 # --- late rows -----------------------------------------------------------------

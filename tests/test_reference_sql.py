@@ -11,7 +11,9 @@ from eventlake.plans import (
     integrity,
     magnitude,
     networks,
+    places,
     quality,
+    reports,
     sequences,
     tables,
     versions,
@@ -55,6 +57,8 @@ CASES = {
     "felt_report_leaders": (catalog.run_felt_report_leaders, catalog.FELT_REPORT_LEADERS_SQL),
     "aftershock_sequences": (sequences.run_aftershock_sequences, sequences.AFTERSHOCK_SEQUENCES_SQL),
     "assess_event_warehouse": (warehouse.run_assess_event_warehouse, warehouse.ASSESS_EVENT_WAREHOUSE_SQL),
+    "report_event_warehouse": (reports.run_report_event_warehouse, reports.REPORT_EVENT_WAREHOUSE_SQL),
+    "locate_events_by_city": (places.run_locate_events_by_city, places.LOCATE_EVENTS_BY_CITY_SQL),
     "plan_feed_requests": (fetching.run_plan_feed_requests, fetching.PLAN_FEED_REQUESTS_SQL),
     "depth_by_region": (catalog.run_depth_by_region, catalog.DEPTH_BY_REGION_SQL),
     "region_event_counts": (catalog.run_region_event_counts, catalog.REGION_EVENT_COUNTS_SQL),

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.operators.commits import CommittedTables
 from eventlake.plans import magnitude, quality, versions
 from eventlake.schema import FEATURE_ROW_SCHEMA, RAW_DOCUMENT_SCHEMA
 from eventlake.sources.tables import known_sources, known_types, quake_features, raw_documents
@@ -62,6 +63,38 @@ def test_restart_in_pieces_matches_whole(spark):
     assert_same(again, d, magnitude.HOURLY_COUNTS_BY_BIN_SQL)
 
 
+def test_small_batches_write_their_own_rows_and_merge_now_and_then(spark, tmp_path, monkeypatch):
+    """Four files in four batches; the stream stops while it merges the first three."""
+    d = data_dir("sf0.001")
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    _stage(_split(spark, d, 4, str(tmp_path / "parts")), landing)
+    append, stops = CommittedTables.append, []
+
+    def stopping(self, tables, load_id, *about, merged=False):
+        if merged and not stops:
+            stops.append(load_id)
+            raise RuntimeError("stopped")
+        append(self, tables, load_id, *about, merged=merged)
+
+    def run(job):
+        return job(spark, stream_parquet(spark, landing, FEATURE_ROW_SCHEMA, 1), f"{root}/{job.__name__}", merge_every=3)
+
+    monkeypatch.setattr(CommittedTables, "append", stopping)
+    for job, sql in (
+        (jobs.stream_latest_versions_merge, versions.LATEST_EVENT_VERSIONS_SQL),
+        (jobs.stream_hourly_bin_counts, magnitude.HOURLY_COUNTS_BY_BIN_SQL),
+    ):
+        stops.clear()
+        with pytest.raises(Exception, match="stopped"):
+            run(job)
+        assert_same(run(job), d, sql)
+        commits = spark.read.parquet(f"{root}/{job.__name__}/state/_commits").collect()
+        assert sorted((c.load_id, c.merged) for c in commits) == [(0, False), (1, False), (2, False), (2, True), (3, False)]
+    rows = spark.read.parquet(f"{root}/stream_latest_versions_merge/state/versions").groupBy("commit").count()
+    ids = quake_features(spark, d).groupBy((F.col("doc_id") % 4).alias("file")).agg(F.countDistinct("id").alias("n"))
+    assert rows.where("commit like 'load-3-%'").first()["count"] in {r.n for r in ids.collect()}
+
+
 def test_dimension_upsert_keeps_stored_keys(spark):
     d = data_dir("odd")
     root = tempfile.mkdtemp(prefix="stream-dims-")
