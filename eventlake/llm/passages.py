@@ -41,8 +41,8 @@ CROWD = 50_000  # contexts that one task sorts at once
 _SLICE = 1 << 18
 _LAST = (1 << 63) - 1
 
-_PLACE = ("core", "name", "start", "windows", "at")
-_ANCHORS = "doc long, digest long, core long, name long, start int, windows int, at int"
+# ``start``, ``windows`` and ``at`` (both below 64) travel as one number, ``place``.
+_ANCHORS = "doc long, digest long, core long, name long, place long"
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -114,12 +114,17 @@ def _anchors(texts: DataFrame) -> DataFrame:
                 owner = np.searchsorted(inside, start, side="right")
                 start = start - np.concatenate(([0], inside))[owner]
                 row = batch.select(["doc", "digest"]).take(pa.array(first + owner))
-                values = (core, name, *(v.astype(np.int32) for v in (start, windows, at)))
-                yield pa.RecordBatch.from_arrays([*row.columns, *map(pa.array, values)], ["doc", "digest", *_PLACE])
+                values = (core, name, start << 12 | windows << 6 | at)
+                yield pa.RecordBatch.from_arrays([*row.columns, *map(pa.array, values)], ["doc", "digest", "core", "name", "place"])
 
     return texts.mapInArrow(scan, _ANCHORS)
 
 
+def _unpacked(places: DataFrame) -> DataFrame:
+    parts = ("place >> 12", "start"), ("place >> 6 & 63", "windows"), ("place & 63", "at")
+    return places.selectExpr("doc", "digest", "core", "name", *[f"int({part}) AS {name}" for part, name in parts])
+
+
 def _range_min(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The least of ``values[first : last + 1]`` for each pair of bounds."""
     levels = [values]
@@ -227,7 +232,7 @@ def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
     """
     by_core = _anchors(texts).groupBy("core").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
     shared = stored(by_core.where("a < b").select("core"), "shared-anchors")
-    table = stored(_anchors(texts).join(shared.hint("shuffle_hash"), "core"), "anchor-places")
+    table = stored(_unpacked(_anchors(texts).join(shared.hint("shuffle_hash"), "core")), "anchor-places")
     discard(shared)
     places = table.withColumns({"low": F.lit(0), "high": F.lit(PASSAGE - ANCHOR)})
     found, key = [], ["core", "name"]
