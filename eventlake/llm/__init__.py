@@ -11,6 +11,9 @@ function that applies it to the stored tables:
 * ``token_counts``   -- tokens per document without shuffling words
 * ``quality``        -- quality scores by nearest labelled neighbours
 * ``pieces``         -- encoding to subword pieces and back
+* ``passages``       -- passages removed that an earlier document holds
+* ``importance``     -- documents drawn by their likeness to a target set
+* ``periodic``       -- stretches that repeat the same few words
 * ``credentials``    -- secrets, including credentials split over several parts
 * ``personal``       -- personal data, by patterns and a trained tagger
 
