@@ -21,7 +21,7 @@ A load is one commit (see ``operators.commits``): it is seen as a whole or not a
 committed load is skipped on replay, and one that stopped is simply run again. Its marker
 keeps the greatest keys, so the next load need not look for them. The files of
 ``properties`` and ``geometry`` are laid out by event month, and a time range reads its
-months only.
+months only. ``plans.revisions`` corrects events that are stored already.
 """
 
 from __future__ import annotations
@@ -32,10 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import epoch_ms_to_timestamp, hour_of_day, magnitude_bin, month_start, valid_magnitude
-from eventlake.operators.commits import CommittedTables
+from eventlake.operators.commits import LOAD, CommittedTables
 from eventlake.operators.joins import broadcast_if_small
 from eventlake.operators.keys import assign_dense_keys
 from eventlake.operators.normalize import (
+    dimension_lookup,
     join_event_geometry,
     related_events_table,
     source_tokens,
@@ -48,13 +49,24 @@ from eventlake.sources.tables import fetch_log, known_sources, known_types, quak
 
 EVENTS_INDEX = "_events"
 DOCUMENTS_INDEX = "_documents"
+REVISED_EVENTS = "_revised_events"
+DROPPED_LINKS = "_dropped_links"
 EVENT_MONTH = "event_month"
+REPORTED_ID = "reported_id"
 _BY_MONTH = {"properties": EVENT_MONTH, "geometry": EVENT_MONTH}
 _SCHEMAS = {
     name: f"{schema}, {EVENT_MONTH} date" if name in _BY_MONTH else schema for name, schema in TABLE_SCHEMAS.items()
 } | {
+    "sources_properties": f"{TABLE_SCHEMAS['sources_properties']}, {REPORTED_ID} string",
     EVENTS_INDEX: "id string, pid bigint, doc_id bigint",
     DOCUMENTS_INDEX: "doc_id bigint, batch_no bigint",
+    REVISED_EVENTS: "pid bigint, id string, old_doc_id bigint, new_doc_id bigint, changed_fields string",
+    DROPPED_LINKS: f"sid bigint, {REPORTED_ID} string",
+}
+# Rows of an event go by its key; a link belongs to all events that list it.
+_REPLACED = {name: (REVISED_EVENTS, {"pid": "pid"}) for name in ("properties", "geometry", "types_properties", EVENTS_INDEX)} | {
+    "related_events": (REVISED_EVENTS, {"original_event_pid": "pid"}),
+    "sources_properties": (DROPPED_LINKS, {"sid": "sid", REPORTED_ID: REPORTED_ID}),
 }
 _TABLE_KEYS = {"properties": "pid", "geometry": "pid", "sources": "sid", "types": "tid"}
 # Tables whose greatest key a load keeps in its marker; geometry has the keys of properties.
@@ -76,7 +88,7 @@ class Warehouse(CommittedTables):
     """The seven event tables plus load bookkeeping under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _SCHEMAS, _OWN_KEYS, _BY_MONTH)
+        super().__init__(spark, root, _SCHEMAS, _OWN_KEYS, _BY_MONTH, _REPLACED)
 
     def create(self, sources: DataFrame, types: DataFrame) -> None:
         """Create all tables, typed and empty but for the known dimension members.
@@ -85,7 +97,7 @@ class Warehouse(CommittedTables):
         """
         if self.committed_loads():
             return
-        tables = {name: self.spark.createDataFrame([], schema) for name, schema in _SCHEMAS.items()}
+        tables = {name: self.spark.createDataFrame([], schema) for name, schema in _SCHEMAS.items() if name not in self.lists}
         tables["sources"] = sources.select("sid", "sources")
         tables["types"] = types.select("tid", "types")
         self.append(tables, 0)
@@ -104,7 +116,7 @@ class Warehouse(CommittedTables):
     def tables(self) -> dict[str, DataFrame]:
         """The seven event tables as of the committed loads."""
         loads = self.committed_loads()
-        return {name: self.read(name, loads).drop(EVENT_MONTH) for name in TABLE_NAMES}
+        return {name: self.read(name, loads).drop(EVENT_MONTH, REPORTED_ID) for name in TABLE_NAMES}
 
     def register_views(self, prefix: str = "") -> None:
         """A temporary view per event table over the committed loads, for SQL."""
@@ -121,7 +133,7 @@ class Warehouse(CommittedTables):
 
     def additions(self) -> DataFrame:
         """Rows and keys that each load after the first state added to each table."""
-        commits = self.markers().where("load_id > 0")
+        commits = self.markers().where((F.col("load_id") > 0) & F.startswith("commit", F.lit(LOAD)))
         loads, out = self.committed_loads(), None
         for name in TABLE_NAMES:
             key = F.col(_TABLE_KEYS[name]) if name in _TABLE_KEYS else F.lit(None).cast("long")
@@ -140,10 +152,11 @@ class Warehouse(CommittedTables):
         return out
 
 
-def load_rows(features: DataFrame) -> DataFrame:
-    """The flat fields that a load stores, of all feature rows that have an id."""
+def load_rows(features: DataFrame, *carried: str) -> DataFrame:
+    """The flat fields that a load stores, of all feature rows that have an id, and columns in ``carried``."""
     return features.where(F.col("id").isNotNull()).select(
         "id",
+        *carried,
         "doc_id",
         *[F.col(path).alias(name) for name, path in _LOAD_FIELDS.items()],
         F.get(F.col("geometry.coordinates"), 0).alias("longitude"),
@@ -174,6 +187,34 @@ def _new_members(stored: DataFrame, tokens: DataFrame, value: str, key: str, sta
     return assign_dense_keys(new, order, key, start).select(key, value)
 
 
+def new_members(
+    wh: Warehouse, loads: dict[int, str], s_tokens: DataFrame, t_tokens: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Members that the tables lack, as ``sources`` and ``types``, and the key of every member by its text."""
+    stored_sources, stored_types = wh.read("sources", loads), wh.read("types", loads)
+    new_sources = _new_members(stored_sources, s_tokens, "sources", "sid", wh.last_key("sid"))
+    new_types = _new_members(stored_types, t_tokens, "types", "tid", wh.last_key("tid"))
+    s_lookup = dimension_lookup(stored_sources.unionByName(new_sources), "sources", "sid")
+    t_lookup = dimension_lookup(stored_types.unionByName(new_types), "types", "tid")
+    return new_sources, new_types, broadcast_if_small(s_lookup), broadcast_if_small(t_lookup)
+
+
+def with_times(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"time": epoch_ms_to_timestamp("time_ms"), "updated": epoch_ms_to_timestamp("updated_ms")})
+
+
+def event_rows(keyed: DataFrame, t_tokens: DataFrame, t_lookup: DataFrame) -> dict[str, DataFrame]:
+    """The rows of all tables that hold rows of single events."""
+    event_month = month_start("time").alias(EVENT_MONTH)
+    return {
+        "properties": keyed.select(*PROPERTIES_TABLE_COLUMNS, event_month),
+        "geometry": keyed.select(*GEOMETRY_TABLE_COLUMNS, event_month),
+        "types_properties": t_tokens.join(t_lookup, "types", "left").select("tid", "pid"),
+        "related_events": related_events_table(keyed),
+        EVENTS_INDEX: keyed.select("id", "pid", "doc_id"),
+    }
+
+
 def load_batches(
     wh: Warehouse,
     rows: DataFrame,
@@ -193,24 +234,13 @@ def load_batches(
     if load_id in loads:
         return False
     stored_events = wh.read(EVENTS_INDEX, loads)
-    stored_sources, stored_types = wh.read("sources", loads), wh.read("types", loads)
 
     events = _first_versions(rows, order).join(stored_events.select("id"), "id", "left_anti")
-    keyed = assign_dense_keys(
-        events,
-        [F.asc("batch_no"), F.asc_nulls_last("time_ms"), F.asc("id")],
-        "pid",
-        start=wh.last_key("pid"),
-    ).withColumns(
-        {"time": epoch_ms_to_timestamp("time_ms"), "updated": epoch_ms_to_timestamp("updated_ms")}
-    )
+    pid_order = [F.asc("batch_no"), F.asc_nulls_last("time_ms"), F.asc("id")]
+    keyed = with_times(assign_dense_keys(events, pid_order, "pid", start=wh.last_key("pid")))
 
     s_tokens, t_tokens = source_tokens(keyed, "batch_no"), type_tokens(keyed)
-    new_sources = _new_members(stored_sources, s_tokens, "sources", "sid", wh.last_key("sid"))
-    new_types = _new_members(stored_types, t_tokens, "types", "tid", wh.last_key("tid"))
-    all_sources, all_types = stored_sources.unionByName(new_sources), stored_types.unionByName(new_types)
-    s_lookup = broadcast_if_small(all_sources.groupBy("sources").agg(F.min("sid").alias("sid")))
-    t_lookup = broadcast_if_small(all_types.groupBy("types").agg(F.min("tid").alias("tid")))
+    new_sources, new_types, s_lookup, t_lookup = new_members(wh, loads, s_tokens, t_tokens)
 
     pairs = s_tokens.select("batch_no", "sources", "id_str").distinct()
     ids = stored_events.select("id", "pid", F.lit(-1).cast("long").alias("batch_no")).unionByName(
@@ -218,18 +248,13 @@ def load_batches(
     )
     ids = ids.select(F.col("id").alias("id_str"), "pid", F.col("batch_no").alias("loaded_in"))
     known_by_then = (pairs["id_str"] == ids["id_str"]) & (ids["loaded_in"] <= pairs["batch_no"])
-    resolved = pairs.join(ids, known_by_then, "left").select("sources", "pid")
-    event_month = month_start("time").alias(EVENT_MONTH)
+    resolved = pairs.join(ids, known_by_then, "left").select("sources", "pid", pairs["id_str"].alias(REPORTED_ID))
     wh.append(
-        {
-            "properties": keyed.select(*PROPERTIES_TABLE_COLUMNS, event_month),
-            "geometry": keyed.select(*GEOMETRY_TABLE_COLUMNS, event_month),
+        event_rows(keyed, t_tokens, t_lookup)
+        | {
             "sources": new_sources,
-            "sources_properties": resolved.join(s_lookup, "sources", "left").select("sid", "pid"),
             "types": new_types,
-            "types_properties": t_tokens.join(t_lookup, "types", "left").select("tid", "pid"),
-            "related_events": related_events_table(keyed),
-            EVENTS_INDEX: keyed.select("id", "pid", "doc_id"),
+            "sources_properties": resolved.join(s_lookup, "sources", "left").select("sid", "pid", REPORTED_ID),
             DOCUMENTS_INDEX: order.select("doc_id", "batch_no"),
         },
         load_id,
