@@ -12,6 +12,9 @@ reveals it, and taking it out of its other cells reveals more. If the table is
 too small for the differences, peeling stops early, and both versions are
 sketched again in tables four times as large.
 
+Fingerprints that were stored can be compared without their texts, by
+``fingerprint_likeness``. Where they differ too much for that, it gives null.
+
 The tables of all documents in a batch are laid end to end and peeled together,
 so the work is array arithmetic, not a loop per document.
 """
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.corpus import whole_text
@@ -116,19 +119,41 @@ class Tables:
         left = (self.count != 0) | (self.keys != 0)
         return found, ~left.reshape(self.n, self.cells).any(axis=1)
 
+    def minus(self, other: Tables) -> Tables:
+        """The tables of what only one side has; what both have cancels."""
+        rest = Tables(self.n, self.cells)
+        rest.count, rest.keys, rest.checks = self.count - other.count, self.keys - other.keys, self.checks - other.checks
+        return rest
+
+    def sizes(self) -> np.ndarray:
+        """How many digests were added to each table."""
+        return self.count.reshape(self.n, self.cells).sum(axis=1) // HASHES
+
     def strings(self) -> list[str]:
-        """Each table as text: counts, then digest sums."""
-        counts = self.count.astype("<i4").reshape(self.n, -1)
-        keys = self.keys.astype("<u8").reshape(self.n, -1)
-        return [base64.b64encode(c.tobytes() + k.tobytes()).decode() for c, k in zip(counts, keys)]
+        """Each table as text: for every cell its count, digest sum and check sum."""
+        parts = np.stack((self.count.view(np.uint64), self.keys, self.checks), axis=1).astype("<u8")
+        return [base64.b64encode(table.tobytes()).decode() for table in parts.reshape(self.n, self.cells, 3)]
+
+    @classmethod
+    def read(cls, strings: list[str]) -> Tables:
+        """The tables that ``strings`` wrote."""
+        tables = cls(len(strings), CELLS)
+        parts = np.frombuffer(b"".join(map(base64.b64decode, strings)), "<u8").astype(np.uint64).reshape(-1, 3)
+        tables.count, tables.keys, tables.checks = parts[:, 0].copy().view(np.int64), parts[:, 1].copy(), parts[:, 2].copy()
+        return tables
 
 
 Digests = tuple[np.ndarray, np.ndarray]
 
 
-def differing(a: Digests, b: Digests, n: int) -> np.ndarray:
-    """How many paragraph digests each of ``n`` pairs of texts doesn't share."""
-    result, rest, cells = np.zeros(n, dtype=np.int64), np.arange(n), CELLS
+def differing(a: Digests, b: Digests, first: Tables) -> np.ndarray:
+    """How many paragraph digests each pair of texts doesn't share.
+
+    ``first`` is the difference of their fingerprints, which is enough for most pairs.
+    """
+    n = first.n
+    result, whole = first.peel()
+    rest, cells = np.flatnonzero(~whole), CELLS * 4
     while len(rest):
         place = np.full(n, -1)
         place[rest] = np.arange(len(rest))
@@ -142,10 +167,28 @@ def differing(a: Digests, b: Digests, n: int) -> np.ndarray:
     return result
 
 
-def likeness(a: Digests, b: Digests, n: int) -> np.ndarray:
+def shared_part(different: np.ndarray, a: Tables, b: Tables) -> np.ndarray:
     """Shared part of all paragraphs of each pair of texts, 1 if both have none."""
-    total = np.bincount(a[0], minlength=n) + np.bincount(b[0], minlength=n)
-    return np.where(total == 0, 1.0, 1 - differing(a, b, n) / np.maximum(total, 1))
+    return 1 - different / np.maximum(a.sizes() + b.sizes(), 1)
+
+
+def fingerprint_likeness(a: Column, b: Column) -> Column:
+    """How much the texts of two stored fingerprints share, 0 to 1, without the texts.
+
+    Null if they differ in more paragraphs than fingerprints of ``CELLS`` cells can tell,
+    which is at about half as many paragraphs as cells, or if one of the two is null.
+    """
+
+    @F.pandas_udf("double")
+    def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
+        result = np.full(len(one), np.nan)
+        given = np.flatnonzero(one.notna() & other.notna())
+        tables = [Tables.read(column.iloc[given].tolist()) for column in (one, other)]
+        different, whole = tables[0].minus(tables[1]).peel()
+        result[given[whole]] = shared_part(different, *tables)[whole]
+        return pd.Series(result)
+
+    return F.nanvl(likeness(a, b), F.lit(None).cast("double"))
 
 
 def _chunks(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -171,14 +214,15 @@ def fingerprint_versions(docs: DataFrame, text: str, versions: dict[str, str]) -
     def sketched(texts: pd.DataFrame) -> pd.DataFrame:
         parts = [pd.DataFrame({c: [] for c in out})]
         for rows in _chunks(texts):
-            n, result = len(rows), {}
+            result, tables = {}, {}
             digests = {c: paragraph_digests(rows[c].tolist()) for c in rows}
             for column, (text_no, values) in digests.items():
-                tables = Tables(n, CELLS)
-                tables.add(text_no, values, 1)
-                result["fingerprint" if column == "own" else f"fingerprint_{column}"] = tables.strings()
+                tables[column] = Tables(len(rows), CELLS)
+                tables[column].add(text_no, values, 1)
+                result["fingerprint" if column == "own" else f"fingerprint_{column}"] = tables[column].strings()
             for name in names:
-                result[f"near_{name}"] = likeness(digests["own"], digests[name], n)
+                different = differing(digests["own"], digests[name], tables["own"].minus(tables[name]))
+                result[f"near_{name}"] = shared_part(different, tables["own"], tables[name])
             parts.append(pd.DataFrame(result)[out])
         return pd.concat(parts[1:] or parts, ignore_index=True)
 
