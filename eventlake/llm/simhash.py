@@ -3,9 +3,11 @@
 1. Each text becomes a 64-bit fingerprint of its word shingles. Equal
    fingerprints are merged by a count per fingerprint, so that a text copied a
    million times costs as much as one.
-2. Two fingerprints that differ in at most ``d`` bits agree on at least one of
-   ``d + 1`` blocks of bits. Distinct fingerprints are dealt out by block and
-   block value; a pair that is to be linked meets in at least one such cell.
+2. Two fingerprints that differ in at most ``d`` bits agree on at least ``k`` of
+   ``d + k`` blocks of bits. Distinct fingerprints are dealt out by each choice of
+   ``k`` blocks and their values; a pair that is to be linked meets in at least one
+   such cell. ``k`` grows with their number, so that cells don't fill up: one block
+   has 12 bits, two have 21 and three have 27.
 3. A cell is searched with a hierarchical index. Fingerprints are sorted by
    Gray rank, which puts those with long common patterns side by side. A node
    covers a run of them and stores the bits on which all of its members agree,
@@ -21,6 +23,8 @@ own, so no task holds more than ``2 * CHUNK`` fingerprints and no link is lost.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -129,17 +133,28 @@ def linked_groups(codes: np.ndarray, bits: int, at_once: int = 128) -> np.ndarra
     return group
 
 
+def blocks_per_cell(n: int, bits: int) -> int:
+    """How many blocks must agree for ``n`` fingerprints to fill cells with ``CHUNK`` at most, on average."""
+    return next((k for k in (1, 2) if n <= CHUNK << (64 * k // (bits + k))), 3)
+
+
 def _cells(distinct: DataFrame, bits: int) -> DataFrame:
     """Distinct fingerprints by cell and tile; a tile is a pair of a cell's chunks."""
-    edges = [64 * i // (bits + 1) for i in range(bits + 2)]
+    n = distinct.count()
+    agreeing = blocks_per_cell(n, bits)
+    edges = [64 * i // (bits + agreeing) for i in range(bits + agreeing + 1)]
+    masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    # Cells of several blocks may hold few fingerprints each. Leaving out high bits of the
+    # last block joins them, up to a quarter of CHUNK, and saves calls.
+    width = 64 * agreeing // (bits + agreeing)
+    spare = 0 if agreeing == 1 else max(0, width - max(4 * n // CHUNK, 1).bit_length())
+    choices = []
+    for chosen in combinations(range(len(masks)), agreeing):
+        last = edges[chosen[-1] + 1]
+        kept = sum(masks[i] for i in chosen) & ((1 << max(last - spare, edges[chosen[-1]])) - 1)
+        choices.append(kept - (1 << 64) if kept >> 63 else kept)
     blocks = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("block"),
-                F.shiftrightunsigned("code", a).bitwiseAND((1 << (b - a)) - 1).alias("value"),
-            )
-            for i, (a, b) in enumerate(zip(edges, edges[1:]))
-        ]
+        *[F.struct(F.lit(i).alias("block"), F.col("code").bitwiseAND(F.lit(kept)).alias("value")) for i, kept in enumerate(choices)]
     )
     dealt = distinct.select("code", F.explode(blocks).alias("cell")).select("code", "cell.*")
     crowded = (

@@ -84,6 +84,29 @@ def test_simhash_groups_equal_brute_force(spark):
     assert got == {i: (f"{c:016x}", g) for i, (c, g) in enumerate(zip(codes, group))}
 
 
+@pytest.mark.parametrize("agreeing", [1, 2, 3])
+def test_cells_of_any_width_find_all_links(spark, monkeypatch, agreeing):
+    rng = random.Random(agreeing)
+    codes = [0, (1 << 64) - 1]
+    for _ in range(60):
+        codes.append(rng.getrandbits(64))
+        for _ in range(4):  # up to four bits from the last one, or five and apart from it
+            codes.append(codes[-1] ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(1, 6))))
+    codes = sorted({c - (1 << 64) if c >> 63 else c for c in codes})
+    near = [[j for j, b in enumerate(codes) if ((a ^ b) & ((1 << 64) - 1)).bit_count() <= 4] for a in codes]
+    group = list(range(len(codes)))
+    for _ in codes:
+        group = [min(group[j] for j in others) for others in near]
+    monkeypatch.setattr(simhash, "CHUNK", 16)
+    monkeypatch.setattr(simhash, "blocks_per_cell", lambda n, bits: agreeing)
+    found = simhash.fingerprint_components(spark.createDataFrame([(c,) for c in codes], "code long"))
+    assert {r.code: r.component for r in found.collect()} == {c: codes[g] for c, g in zip(codes, group)}
+
+
+def test_cells_get_wider_keys_as_fingerprints_grow():
+    assert [simhash.blocks_per_cell(n, 4) for n in (0, 10**7, 10**8, 10**9, 10**11)] == [1, 1, 2, 2, 3]
+
+
 def test_gray_index_finds_all_pairs():
     rng = np.random.default_rng(0)
     codes = np.unique(rng.integers(0, 1 << 12, 600).astype(np.uint64))
