@@ -10,7 +10,8 @@ External Memory", 2013), as far as it is needed here:
    one, so there are about as many anchors as the text has words / 3.
 2. *Discard.* A suffix whose anchor no other document holds has no partner. Only the others
    go on, each with its context: the bytes of the windows that picked this anchor. Equal
-   contexts have equal names (hashes); all but the first document's are repeats.
+   contexts have equal names (hashes); all but the first document's are repeats. A bitmap of
+   fixed size tells most of the suffixes without a partner before they are shuffled.
 3. *Sort and induce.* What is left to compare are different contexts of one anchor, each of
    them once. The suffixes at the anchors are sorted. The order of those one byte further
    left follows from the byte there and the order so far, and so do the common prefix
@@ -25,7 +26,7 @@ stored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,16 +34,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.corpus import discard, documents, stored
+from eventlake.llm.corpus import discard, documents, sent_to_tasks, stored
 
 PASSAGE = 50
 ANCHOR = 16
 CROWD = 50_000  # contexts that one task sorts at once
+SLOTS = 1 << 27  # bits that tell which anchors may be shared, 16 MB at any size of the corpus
 _SLICE = 1 << 18
 _LAST = (1 << 63) - 1
 
 # ``start``, ``windows`` and ``at`` (both below 64) travel as one number, ``place``.
-_ANCHORS = "doc long, digest long, core long, name long, place long"
+_ANCHORS = ("doc", "digest", "core", "name", "place")
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -98,8 +100,13 @@ def _text_slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _anchors(texts: DataFrame) -> DataFrame:
-    """The anchors of all texts (``doc, digest, text``), with the row they are from."""
+def _anchors(
+    texts: DataFrame, columns: tuple[str, ...] = _ANCHORS, may_be_shared: Callable[[np.ndarray], np.ndarray] | None = None
+) -> DataFrame:
+    """The anchors of all texts (``doc, digest, text``), with the row they are from.
+
+    With ``may_be_shared``, only those whose ``core`` it accepts.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,13 +118,35 @@ def _anchors(texts: DataFrame) -> DataFrame:
                 begin = ends[first - 1] if first else 0
                 inside = ends[first:last] - begin
                 core, name, start, windows, at = find_anchors(data[begin : ends[last - 1]], inside)
+                if may_be_shared:
+                    kept = may_be_shared(core)
+                    core, name, start, windows, at = (x[kept] for x in (core, name, start, windows, at))
                 owner = np.searchsorted(inside, start, side="right")
                 start = start - np.concatenate(([0], inside))[owner]
                 row = batch.select(["doc", "digest"]).take(pa.array(first + owner))
                 values = (core, name, start << 12 | windows << 6 | at)
-                yield pa.RecordBatch.from_arrays([*row.columns, *map(pa.array, values)], ["doc", "digest", "core", "name", "place"])
+                anchors = pa.RecordBatch.from_arrays([*row.columns, *map(pa.array, values)], list(_ANCHORS))
+                yield anchors.select(list(columns))
+
+    return texts.mapInArrow(scan, ", ".join(f"{name} long" for name in columns))
+
+
+def _in_bitmap(shared: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for tasks that accepts every ``core`` of ``shared``, and few others while these are few."""
+    slot = F.col("core").bitwiseAND(F.lit(SLOTS - 1)) + 1
+    slots = shared.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
+    # Dealt by bucket first, so that not every task makes bitmaps of all buckets.
+    parts = slots.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    for bucket, part in parts:
+        bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
+    received = sent_to_tasks(shared.sparkSession, bits)
+
+    def may_be_shared(core: np.ndarray) -> np.ndarray:
+        slot = core & (SLOTS - 1)
+        return (received()[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
-    return texts.mapInArrow(scan, _ANCHORS)
+    return may_be_shared
 
 
 def _unpacked(places: DataFrame) -> DataFrame:
@@ -230,9 +259,10 @@ def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     Bit i of ``earlier`` stands for the window at ``start`` + i.
     """
-    by_core = _anchors(texts).groupBy("core").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
+    by_core = _anchors(texts, ("doc", "core")).groupBy("core").agg(F.min("doc").alias("a"), F.max("doc").alias("b"))
     shared = stored(by_core.where("a < b").select("core"), "shared-anchors")
-    table = stored(_unpacked(_anchors(texts).join(shared.hint("shuffle_hash"), "core")), "anchor-places")
+    candidates = _anchors(texts, may_be_shared=_in_bitmap(shared))
+    table = stored(_unpacked(candidates.join(shared.hint("shuffle_hash"), "core")), "anchor-places")
     discard(shared)
     places = table.withColumns({"low": F.lit(0), "high": F.lit(PASSAGE - ANCHOR)})
     found, key = [], ["core", "name"]
