@@ -272,9 +272,12 @@ def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
         names = stored(names.select(*key, "first.*", "last"), "contexts")
         sizes = stored(names.groupBy("core").count().where("count > 1"), "contexts-per-anchor")
         crowded = sizes.where(F.col("count") > crowd).select("core")
+        # A table of its own, so that this join's shuffle is gone when whole texts are shuffled.
         compared = names.drop("last").join(sizes.where(F.col("count") <= crowd).select("core"), "core")
+        compared = stored(compared, "compared-contexts")
         shards = names.count() // CROWD + 1
         earlier = stored(_earlier(_with_context(texts, compared), shards), "earlier-windows")
+        discard(compared)
         settled = names.join(crowded, "core", "left_anti").join(earlier, key, "left")
         settled = settled.where("earlier is not null or last > doc").select(*key, F.col("doc").alias("first"), "earlier")
         every = F.expr("shiftleft(1L, windows) - 1")
