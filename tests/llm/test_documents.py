@@ -161,6 +161,17 @@ def test_a_fifth_of_the_words_may_differ(spark, n):
     assert {r["doc_id"]: r["text"] for r in out.collect()} == {1: rows[0][1], 2: ""}
 
 
+@pytest.mark.parametrize("n", [40, 100, 250])
+def test_all_rare_words_of_a_long_line_may_differ(spark, n):
+    # Made-up lines: every fifth word is found nowhere else, all others are in six more lines.
+    common = [f"common{i}" for i in range(n)]
+    one, two = ([f"{name}{i}" if i % 5 == 2 else w for i, w in enumerate(common)] for name in ("one", "two"))
+    mixed = [random.Random(i).sample(common, n) for i in range(6)]
+    rows = [(i, " ".join(words)) for i, words in enumerate([one, two, *mixed])]
+    out = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == dict(rows) | {1: ""}
+
+
 def test_near_repeats_equal_brute_force(spark):
     rng = random.Random(4)
     texts = []
