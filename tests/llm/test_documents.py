@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventlake.llm import credentials, decontaminate, fingerprints, lines, personal, pieces, quality, simhash, token_counts
 from eventlake.llm.tagger import Tagger
 
@@ -172,6 +173,17 @@ def test_all_rare_words_of_a_long_line_may_differ(spark, n):
     assert {r["doc_id"]: r["text"] for r in out.collect()} == dict(rows) | {1: ""}
 
 
+def test_training_text_has_no_long_line_twice_in_other_rare_words(spark):
+    # Made-up lines: every fifth word is found nowhere else, all others are in six more lines.
+    common = [f"common{i}" for i in range(60)]
+    one, two = (" ".join(f"{name}{i}" if i % 5 == 2 else w for i, w in enumerate(common)) for name in ("one", "two"))
+    texts = [one, f"first\n{two}\nlast", *(" ".join(random.Random(i).sample(common, 60)) for i in range(6))]
+    rows = [(i, text, "en", "made up", len(text)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    out = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert sorted(map(tuple, out.collect())) == [rows[0], (1, "first\nlast", "en", "made up", 10), *rows[2:]]
+
+
 def test_near_repeats_equal_brute_force(spark):
     rng = random.Random(4)
     texts = []
