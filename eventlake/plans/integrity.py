@@ -25,6 +25,7 @@ from eventlake.sources.tables import (
 )
 
 OK = 200
+EVENTS_PER_TASK = 250_000  # whose keys one task checks in every table
 
 # Child table and column, parent table and key.
 REFERENCES = (
@@ -35,6 +36,7 @@ REFERENCES = (
     ("types_properties", "pid", "properties", "pid"),
     ("related_events", "original_event_pid", "properties", "pid"),
 )
+EVENT_KEYS = ("pid", "id")  # with about as many values as there are events
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -125,13 +127,28 @@ def check_foreign_keys(features: DataFrame, docs: DataFrame, log: DataFrame) ->
     return out.withColumnRenamed("table_name", "child_table")
 
 
+def event_tasks(events: DataFrame) -> int:
+    """How many tasks the keys of ``events`` are dealt out to."""
+    return events.count() // EVENTS_PER_TASK + 1
+
+
+def _keys(df: DataFrame, column: str, tasks: int | None) -> DataFrame:
+    """One column of ``df``, dealt out to ``tasks`` by value if given.
+
+    Event keys take few bytes when compressed. By these, adaptive execution would give one
+    task more keys than its memory holds. Columns with few values are best left as they are.
+    """
+    keys = df.select(column)
+    return keys.repartition(tasks, column) if tasks else keys
+
+
 def check_foreign_key(
-    child: DataFrame, column: str, parent: DataFrame, key: str, child_name: str
+    child: DataFrame, column: str, parent: DataFrame, key: str, child_name: str, tasks: int | None = None
 ) -> DataFrame:
-    """Child key values with no parent row; null child keys pass."""
-    parents = parent.select(F.col(key).alias(column)).distinct()
+    """Child key values with no parent row; null child keys pass. ``tasks`` share the keys, if given."""
+    parents = _keys(parent.select(F.col(key).alias(column)), column, tasks).distinct()
     return (
-        child.where(F.col(column).isNotNull())
+        _keys(child.where(F.col(column).isNotNull()), column, tasks)
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("child_rows"))
         .join(parents, column, "left_anti")
@@ -157,10 +174,10 @@ def warehouse_violations(tables: dict[str, DataFrame]) -> DataFrame:
         ("properties", "pid"), ("properties", "id"), ("geometry", "pid"),
         ("sources", "sid"), ("types", "tid"),
     ]
-    out = None
+    out, tasks = None, event_tasks(tables["properties"])
     for table, col in unique:
         v = (
-            tables[table]
+            _keys(tables[table], col, tasks if col in EVENT_KEYS else None)
             .groupBy(col)
             .agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col(col).isNull() | (F.col("rows") > 1))
@@ -173,14 +190,21 @@ def warehouse_violations(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
         out = v if out is None else out.unionByName(v)
-    return out.unionByName(reference_violations(tables, tables))
+    return out.unionByName(reference_violations(tables, tables, tasks))
 
 
-def reference_violations(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
-    """Keys in ``children`` that have no row in ``parents``, as ``warehouse_violations`` reports them."""
+def reference_violations(
+    children: dict[str, DataFrame], parents: dict[str, DataFrame], tasks: int | None = None
+) -> DataFrame:
+    """Keys in ``children`` that have no row in ``parents``, as ``warehouse_violations`` reports them.
+
+    ``tasks`` share the keys of events.
+    """
+    tasks = tasks or event_tasks(parents["properties"])
     out = None
     for child, col, parent, key in REFERENCES:
-        v = check_foreign_key(children[child], col, parents[parent], key, child).select(
+        shared_by = tasks if key in EVENT_KEYS else None
+        v = check_foreign_key(children[child], col, parents[parent], key, child, shared_by).select(
             F.lit("reference").alias("check"),
             "table_name",
             "key_column",

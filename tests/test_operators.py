@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventlake.operators.current import flatten_structs
 from eventlake.operators.keys import assign_dense_keys
 from eventlake.operators.normalize import join_event_geometry
+from eventlake.plans import integrity
 from eventlake.plans.integrity import warehouse_violations
 
 
@@ -64,3 +65,12 @@ def test_warehouse_violations_report_injected_breaks(spark):
         ("reference", "types_properties", "tid", "2"),
         ("reference", "related_events", "original_event_pid", "3"),
     }
+
+
+def test_keys_of_events_are_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "EVENTS_PER_TASK", 500)
+    events = spark.range(4000).select(F.col("id").alias("pid"))
+    unknown = events.select((F.col("pid") + 4000).alias("pid"))
+    found = integrity.check_foreign_key(unknown, "pid", events, "pid", "geometry", integrity.event_tasks(events))
+    in_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 4000 and max(in_task) < 1000
