@@ -17,6 +17,8 @@ expressions.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,24 +31,32 @@ MIN_WINDOWS = 6  # 13 words in a row
 MIN_PLAIN_WORDS = 4  # of a question's window; placeholders alone match anything
 
 NUMBER, NAME, UNIT = "#n", "#p", "#u"
+PUNCTUATION = string.punctuation.replace("#", "")  # that marks placeholders
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hours minutes days weeks years"
     " dollars euros pounds cents percent degrees meters metres kilometers kilometres miles grams liters litres"
 ).split()
 
 
-def plain_words(text: Column) -> Column:
+def _spaced(text: Column) -> Column:
+    """A text with one space between words. Single spaces, which are most, are not replaced."""
+    return F.trim(F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " "))
+
+
+def plain_words(spaced: Column) -> Column:
     """The words of a text as written."""
-    return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
+    return F.split(spaced, " ")
 
 
-def template_words(text: Column) -> Column:
-    """The words of a text's template, one for each of ``plain_words``."""
-    spaced = F.trim(F.regexp_replace(text, r"\s+", " "))
-    named = F.regexp_replace(spaced, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'-]*", NAME)
-    numbered = F.regexp_replace(named, r"[$€£]?[0-9][0-9.,:/]*", NUMBER)
-    with_units = F.regexp_replace(numbered, rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)}|%|°[CF]?)(?![\p{{L}}])", UNIT)
-    return F.split(F.lower(F.regexp_replace(with_units, r"[!-\"$-/:-@\[-`{-~]+", "")), " ")
+def template_words(spaced: Column) -> Column:
+    """The words of a text's template, one for each of ``plain_words``.
+
+    Each pattern begins with what is rare, since looking back from every character is slow.
+    """
+    named = F.regexp_replace(spaced, r"(?=\p{Lu})(?<=[\p{Ll},;] )\p{Lu}[\p{L}'-]*", NAME)
+    numbered = F.regexp_replace(named, r"(?=[$€£0-9])[$€£]?[0-9][0-9.,:/]*", NUMBER)
+    with_units = F.regexp_replace(numbered, rf"({NUMBER} ?)(?:{'|'.join(UNITS)}|%|°[CF]?)(?![\p{{L}}])", f"$1{UNIT}")
+    return F.split(F.lower(F.translate(with_units, PUNCTUATION, "")), " ")
 
 
 def window_hashes(words: Column) -> Column:
@@ -60,9 +70,14 @@ def window_hashes(words: Column) -> Column:
 
 
 def in_both_cases(texts: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``key, lowered`` and the text: as written (``lowered`` 0) and in lower case (1)."""
-    whole = whole_text(text)
-    return texts.select(key, F.posexplode(F.array(whole, F.lower(whole))).alias("lowered", text))
+    """``key, lowered`` and the text with single spaces: as written (``lowered`` 0) and in lower case (1)."""
+    spaced = texts.select(key, _spaced(whole_text(text)).alias(text))
+    return spaced.select(key, F.posexplode(F.array(text, F.lower(text))).alias("lowered", text))
+
+
+def _join_key() -> Column:
+    """``hash`` and ``lowered`` as one number, which is faster to look up than two columns."""
+    return F.col("hash").bitwiseXOR(F.col("lowered").cast("long")).alias("window")
 
 
 def question_windows(questions: DataFrame) -> DataFrame:
@@ -96,7 +111,8 @@ def leaks_by_key(docs: DataFrame, questions: DataFrame) -> DataFrame:
     named = in_both_cases(docs.select(document_key().alias("doc_key"), "text"), "doc_key")
     words = named.select("doc_key", "lowered", template_words(F.col("text")).alias("w"))
     windows = words.select("doc_key", "lowered", F.posexplode(window_hashes(F.col("w"))).alias("doc_pos", "hash"))
-    hits = windows.join(broadcast_if_small(asked), ["hash", "lowered"])
+    windows = windows.select("doc_key", "lowered", "doc_pos", _join_key())
+    hits = windows.join(broadcast_if_small(asked.select("item_id", "item_pos", "windows", _join_key())), "window")
     matches = stored(
         hits.groupBy("doc_key", "item_id", "lowered", (F.col("doc_pos") - F.col("item_pos")).alias("shift")).agg(
             F.collect_set("item_pos").alias("matched"),

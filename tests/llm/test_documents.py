@@ -220,6 +220,16 @@ def test_leaks_are_found_with_other_values(spark):
     assert decontaminate.drop_leaks(docs, asked).count() == 3
 
 
+def test_templates_keep_one_word_for_each_word_of_the_text(spark):
+    text = " Then\tAnn  paid\n$5.20, or 3km;  Bob's 7 °C\r\n and 12 kmh, Eve-Lyn #n %. "
+    words = decontaminate.in_both_cases(spark.createDataFrame([(1, text)], "item_id long, text string"), "item_id")
+    columns = decontaminate.plain_words(words["text"]).alias("plain"), decontaminate.template_words(words["text"]).alias("template")
+    written, lowered = words.orderBy("lowered").select(*columns).collect()
+    assert written.plain == text.split() and lowered.plain == text.lower().split()
+    assert written.template == "then #p paid #n or #n#u #p #n #u and #n kmh #p #n #u".split()
+    assert lowered.template == "then ann paid #n or #n#u bobs #n °c and #n kmh evelyn #n #u".split()
+
+
 def test_leaks_are_found_in_capitals(spark):
     # A made-up question with commas, after which a word in capitals looks like a name.
     question = "if a boat, a raft, a barge and 3 km of rope, all wet, cross the river, which one, if any, will sink first"
