@@ -276,8 +276,11 @@ def repeated_windows(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
         compared = names.drop("last").join(sizes.where(F.col("count") <= crowd).select("core"), "core")
         compared = stored(compared, "compared-contexts")
         shards = names.count() // CROWD + 1
-        earlier = stored(_earlier(_with_context(texts, compared), shards), "earlier-windows")
+        # Likewise, so that the shuffle of whole texts is gone when their contexts are shuffled.
+        contexts = stored(_with_context(texts, compared).select("core", "name", "at", "doc", "context"), "context-bytes")
         discard(compared)
+        earlier = stored(_earlier(contexts, shards), "earlier-windows")
+        discard(contexts)
         settled = names.join(crowded, "core", "left_anti").join(earlier, key, "left")
         settled = settled.where("earlier is not null or last > doc").select(*key, F.col("doc").alias("first"), "earlier")
         every = F.expr("shiftleft(1L, windows) - 1")
